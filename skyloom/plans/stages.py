@@ -27,6 +27,9 @@ VALIDATED_PREFIX = "validated_aircraft"
 CLEAN_PREFIX = "clean_aircraft"
 
 STATUS_VALID, STATUS_REJECTED, STATUS_QUARANTINED = "valid", "rejected", "quarantined"
+# A read snapshot whose report array is empty leaves one row with this status,
+# so the run still records that the file was read.
+STATUS_NO_REPORTS = "no_reports"
 
 CHECKED = T.StructType(
     [T.StructField("landed_at", T.TimestampType())]
@@ -40,27 +43,30 @@ CHECKED = T.StructType(
 def checked_reports(landing: DataFrame, as_of_ms: float) -> DataFrame:
     """Every report of every readable file with its status, plus one row per quarantined file.
 
-    ``status`` is ``valid``, ``rejected`` or ``quarantined``; ``reason`` is the
-    report's primary reason or the file's quarantine reason.
+    ``status`` is ``valid``, ``rejected``, ``quarantined``, or ``no_reports``
+    for a read file with an empty report array; ``reason`` is the report's
+    primary reason or the file's quarantine reason.
     """
     files = classify_files(distinct_files(landing))
     unnested = files.select(
         F.col("file_name").alias("source_file"), "landed_at", "snapshot_ms",
         F.col("reason").alias("_file_reason"),
         F.posexplode_outer("ac").alias("report_pos", "report"),
-    ).where(F.col("_file_reason").isNotNull() | F.col("report_pos").isNotNull())
+    )
     unnested = unnested.withColumn("report_pos", F.col("report_pos").cast("int"))
     flat = flatten_reports(unnested, keep=("_file_reason",))
     checked = quality.with_reasons(flat, as_of_ms)
     quarantined = F.col("_file_reason").isNotNull()
+    no_report = ~quarantined & F.col("report_pos").isNull()
     status = (F.when(quarantined, F.lit(STATUS_QUARANTINED))
+              .when(no_report, F.lit(STATUS_NO_REPORTS))
               .when(F.col("reason").isNull(), F.lit(STATUS_VALID))
               .otherwise(F.lit(STATUS_REJECTED)))
     return checked.select(
         "landed_at",
         *[c for c in schemas.names(schemas.VALIDATED)],
-        F.coalesce("_file_reason", "reason").alias("reason"),
-        F.when(~quarantined, F.col("reasons")).alias("reasons"),
+        F.when(~no_report, F.coalesce("_file_reason", "reason")).alias("reason"),
+        F.when(~quarantined & ~no_report, F.col("reasons")).alias("reasons"),
         status.alias("status"),
     )
 

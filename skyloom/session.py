@@ -4,7 +4,8 @@ All times in this library are UTC.  Parquet timestamps are written as
 microsecond INT64 rather than the legacy INT96 encoding.  Durable outputs (runs,
 warehouse tables, streaming checkpoints) live under one *lake* folder, which
 must be shared storage on a cluster: the ``skyloom.lake.dir`` setting if present,
-otherwise a ``skyloom`` folder below the session's checkpoint directory.
+otherwise a ``skyloom`` folder below the session's checkpoint directory, or
+else below the SQL warehouse directory (``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -49,12 +50,12 @@ def lake_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(LAKE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not base:
         raise RuntimeError(
             "No shared output folder: set 'skyloom.lake.dir' or spark.checkpoint.dir"
         )
-    return ckpt.rstrip("/") + "/skyloom"
+    return base.rstrip("/") + "/skyloom"
 
 
 def new_run_folder(spark: SparkSession, kind: str) -> str:
