@@ -38,8 +38,17 @@ def bucket_of(ts: Column, bucket_ms: int) -> Column:
     return F.floor(F.unix_millis(ts) / F.lit(bucket_ms)).cast("long")
 
 
-def with_bucket(df: DataFrame, ts: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(F.col(ts), bucket_ms))
+def with_bucket(df: DataFrame, ts: str, bucket_ms: int = DEFAULT_BUCKET_MS,
+                keys: str | Sequence[str] = ()) -> DataFrame:
+    """Add the time bucket; rows need a key and a time, so rows missing either are dropped.
+
+    Stating the non-null condition here, once, keeps the row branch and the
+    bucket-summary branch of a plan identical, so Spark reuses one shuffle.
+    """
+    present = F.col(ts).isNotNull()
+    for key in _keys(keys):
+        present = present & F.col(key).isNotNull()
+    return df.where(present).withColumn(BUCKET, bucket_of(F.col(ts), bucket_ms))
 
 
 def bucket_window(keys: str | Sequence[str], order: Sequence[Column | str]):
@@ -56,8 +65,11 @@ def previous_values(df: DataFrame, keys: str | Sequence[str], ts: str,
     j runs from 1 to ``k``.  The first rows of a key get null.  For ``k == 1``
     the columns are named ``{prefix}_{c}``.
     """
+    if k == 1:
+        return dedupe_with_previous(df, keys, ts, columns, bucket_ms=bucket_ms,
+                                    prefix=prefix).drop(BUCKET)
     keys = _keys(keys)
-    base = df if BUCKET in df.columns else with_bucket(df, ts, bucket_ms)
+    base = df if BUCKET in df.columns else with_bucket(df, ts, bucket_ms, keys)
     w = bucket_window(keys, [F.col(ts)])
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lags = [F.lag(c, j).over(w).alias(f"_lag{j}_{c}") for j in range(1, k + 1) for c in columns]
@@ -87,10 +99,49 @@ def previous_values(df: DataFrame, keys: str | Sequence[str], ts: str,
             from_carry = F.get(F.col("_carry"), idx)[c]
             out.append(F.when(F.col(ROW_IN_BUCKET) > j, F.col(f"_lag{j}_{c}"))
                        .otherwise(from_carry).alias(name))
-    kept = [c for c in base.columns]
+    kept = [c for c in base.columns if c != BUCKET]
     return joined.select(*kept, *out)
 
 
+def latest_first(ts: str, tie_break: Sequence[str]) -> Column:
+    """Ordering key whose minimum is the latest row, ties going to the lowest ``tie_break``."""
+    return F.struct((-F.unix_micros(F.col(ts))).alias("_neg_t"), *[F.col(c) for c in tie_break])
+
+
+def dedupe_with_previous(df: DataFrame, keys: str | Sequence[str], ts: str,
+                         columns: Sequence[str], tie_break: Sequence[str] = (),
+                         bucket_ms: int = DEFAULT_BUCKET_MS, prefix: str = "prev") -> DataFrame:
+    """One row per (key, ts), plus ``{prefix}_{c}`` from the key's previous row in time.
+
+    Among rows sharing (key, ts) the survivor has the lowest ``tie_break``
+    values.  The rows are shuffled once, on (key, bucket); deduplication and
+    the in-bucket neighbour share that shuffle and one sort.  The last row of
+    each bucket comes from a separate aggregate that combines map-side, so
+    only one small row per bucket crosses the network to reach the next
+    bucket of the same key.
+    """
+    keys = _keys(keys)
+    rows = with_bucket(df, ts, bucket_ms, keys)
+    w = bucket_window(keys, [F.col(ts), *[F.col(c) for c in tie_break]])
+    marked = rows.select("*", F.lag(ts).over(w).alias("_same_before"))
+    survivors = (marked.where(F.col("_same_before").isNull() | (F.col("_same_before") != F.col(ts)))
+                 .drop("_same_before"))
+    w_prev = bucket_window(keys, [F.col(ts)])
+    with_lags = survivors.select(
+        "*", F.row_number().over(w_prev).alias(ROW_IN_BUCKET),
+        *[F.lag(c).over(w_prev).alias(f"_lag_{c}") for c in columns])
+
+    last = F.min_by(F.struct(*[F.col(c) for c in columns]), latest_first(ts, tie_break))
+    tails = rows.groupBy(*keys, BUCKET).agg(last.alias("_tail"))
+    over_buckets = Window.partitionBy(*keys).orderBy(BUCKET)
+    carry = tails.select(*keys, BUCKET, F.lag("_tail").over(over_buckets).alias("_carry"))
+
+    joined = with_lags.join(carry, [*keys, BUCKET], "left")
+    out = [F.when(F.col(ROW_IN_BUCKET) > 1, F.col(f"_lag_{c}"))
+           .otherwise(F.col("_carry")[c]).alias(f"{prefix}_{c}") for c in columns]
+    return joined.select(*[c for c in rows.columns], *out)
+
+
 def running_sum(df: DataFrame, keys: str | Sequence[str], ts: str, value: str,
                 out: str, bucket_ms: int = DEFAULT_BUCKET_MS,
                 key_offsets: DataFrame | None = None) -> DataFrame:
@@ -99,7 +150,7 @@ def running_sum(df: DataFrame, keys: str | Sequence[str], ts: str, value: str,
     ``key_offsets`` (columns: keys, ``_offset``) adds a per-key starting value.
     """
     keys = _keys(keys)
-    base = df if BUCKET in df.columns else with_bucket(df, ts, bucket_ms)
+    base = df if BUCKET in df.columns else with_bucket(df, ts, bucket_ms, keys)
     w = bucket_window(keys, [F.col(ts)]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = base.withColumn("_within", F.sum(value).over(w))
     totals = rows.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_total"))

@@ -33,7 +33,7 @@ def dedupe_observations(normalized: DataFrame, bucket_ms: int = ordered.DEFAULT_
     Uses the same partitioning and ordering as the later difference windows,
     so deduplicating adds no shuffle and no sort of its own.
     """
-    rows = ordered.with_bucket(normalized, TS, bucket_ms)
+    rows = ordered.with_bucket(normalized, TS, bucket_ms, KEY)
     w = ordered.bucket_window(KEY, [F.col(TS), *[F.col(c) for c in SURVIVOR_ORDER]])
     marked = rows.withColumn("_before", F.lag(TS).over(w))
     first = (marked.where(F.col("_before").isNull() | (F.col("_before") != F.col(TS)))
@@ -51,26 +51,38 @@ def heading_turn(heading: Column, prev_heading: Column) -> Column:
     return F.pmod(heading - prev_heading + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
 
 
-def add_differences(deduped: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
-    """Add elapsed seconds, climb rate, acceleration and heading change per aircraft.
+def differences(prev_ts: Column, prev_alt: Column, prev_gs: Column,
+                prev_heading: Column) -> list[Column]:
+    """Elapsed seconds, climb rate, acceleration and turn against a previous row."""
+    dt = elapsed_seconds(F.col(TS), prev_ts)
+    return [
+        dt.alias("time_delta_s"),
+        F.try_divide((F.col("alt_baro") - prev_alt).cast("double"), dt / F.lit(60.0))
+        .alias("computed_climb_rate_fpm"),
+        F.try_divide(F.col("gs") - prev_gs, dt.cast("double")).alias("acceleration_kts_per_s"),
+        heading_turn(F.col("heading"), prev_heading).alias("heading_change_deg"),
+    ]
+
+
+def dedupe_and_differences(normalized: DataFrame,
+                           bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
+    """Deduplicate observations and add differences against each aircraft's previous row.
 
     Each row is compared with the aircraft's previous row in time; the first
     row, or a null operand, gives null.  Rates are null when less than a whole
     second elapsed, never infinite.
     """
-    prev = ordered.previous_values(deduped, KEY, TS, [TS, "alt_baro", "gs", "heading"],
-                                   k=1, bucket_ms=bucket_ms)
-    dt = elapsed_seconds(F.col(TS), F.col("prev_timestamp"))
-    with_dt = prev.withColumn("time_delta_s", dt)
-    dts = F.col("time_delta_s")
-    return (with_dt
-            .withColumn("computed_climb_rate_fpm",
-                        F.try_divide((F.col("alt_baro") - F.col("prev_alt_baro")).cast("double"),
-                                     dts / F.lit(60.0)))
-            .withColumn("acceleration_kts_per_s",
-                        F.try_divide(F.col("gs") - F.col("prev_gs"), dts.cast("double")))
-            .withColumn("heading_change_deg", heading_turn(F.col("heading"), F.col("prev_heading")))
-            .drop("prev_timestamp", "prev_alt_baro", "prev_gs", "prev_heading", ordered.BUCKET))
+    prev = ordered.dedupe_with_previous(normalized, KEY, TS, [TS, "alt_baro", "gs", "heading"],
+                                        tie_break=SURVIVOR_ORDER, bucket_ms=bucket_ms)
+    cols = differences(F.col("prev_timestamp"), F.col("prev_alt_baro"), F.col("prev_gs"),
+                       F.col("prev_heading"))
+    return prev.select("*", *cols).drop("prev_timestamp", "prev_alt_baro", "prev_gs",
+                                        "prev_heading", ordered.BUCKET)
+
+
+def add_differences(deduped: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
+    """Differences over rows that are already one per (acft_ID, timestamp)."""
+    return dedupe_and_differences(deduped, bucket_ms)
 
 
 def sort_tracks(deduped: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:

@@ -113,8 +113,7 @@ def all_validated(spark: SparkSession, lake: str) -> DataFrame:
 def clean_tracks(validated: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
     """Validated reports to one row per (acft_ID, timestamp) with differences and labels."""
     normalized = tracks.normalize_timestamp(validated)
-    deduped = tracks.dedupe_observations(normalized, bucket_ms, keep_bucket=True)
-    with_deltas = tracks.add_differences(deduped, bucket_ms)
+    with_deltas = tracks.dedupe_and_differences(normalized, bucket_ms)
     return enrich.enrich(with_deltas).select(*schemas.names(schemas.CLEAN))
 
 

@@ -31,7 +31,20 @@ MAX_BROADCAST_REPEATED_NAMES = 200_000
 
 def read_landing_table(spark, path: str) -> DataFrame:
     """Read a landing table (``file_name``, ``landed_at``, ``body``) from Parquet."""
-    return spark.read.parquet(path).select("file_name", "landed_at", "body")
+    return spread(spark.read.parquet(path).select("file_name", "landed_at", "body"))
+
+
+def spread(landing: DataFrame) -> DataFrame:
+    """Give parsing every core when the scan yields fewer splits than there are cores.
+
+    A large landing table already has far more splits than cores and is left
+    alone; a small one (a few row groups) is spread round-robin, which moves
+    little data and keeps JSON parsing from running on one or two cores.
+    """
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() >= cores:
+        return landing
+    return landing.repartition(cores)
 
 
 def distinct_files(landing: DataFrame,
@@ -132,27 +145,40 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 
 def read_files(classified: DataFrame) -> DataFrame:
-    """Files that are read as snapshots."""
-    return classified.where(F.col("reason").isNull()).drop("reason")
+    """Files that are read as snapshots.
+
+    Selected through an outer generator and a filter on its output: a plain
+    filter, or an inner generator (which implies one), would be pushed below
+    the projection that parses each body and parse it a second time.
+    """
+    keep = F.explode_outer(F.when(F.col("reason").isNull(), F.array(F.lit(True))))
+    return (classified.select("*", keep.alias("_read"))
+            .where(F.col("_read").isNotNull()).drop("_read", "reason"))
 
 
 def explode_reports(read: DataFrame) -> DataFrame:
     """One row per element of each read snapshot's ``ac`` array.
 
     Columns: ``source_file``, ``landed_at``, ``snapshot_ms``, ``report_pos``
-    (0-based index) and ``report`` (the element as a variant).  An empty array
-    gives no rows.
+    (0-based index) and ``report`` (the element as a variant).  An empty or
+    null array gives no rows.  The outer generator keeps the optimizer from
+    pushing an implied ``size(ac) > 0`` filter (and a second parse) below the
+    parsing projection; the filter on its output does the same job after it.
     """
     return read.select(
         F.col("file_name").alias("source_file"),
         "landed_at", "snapshot_ms",
-        F.posexplode("ac").alias("report_pos", "report"),
-    ).withColumn("report_pos", F.col("report_pos").cast("int"))
+        F.posexplode_outer("ac").alias("report_pos", "report"),
+    ).where(F.col("report_pos").isNotNull()).withColumn(
+        "report_pos", F.col("report_pos").cast("int"))
 
 
 def landed_reports(landing: DataFrame) -> DataFrame:
-    """Every report of every readable snapshot, from a raw landing table."""
-    return explode_reports(read_files(classify_files(distinct_files(landing))))
+    """Every report of every readable snapshot, from a raw landing table.
+
+    ``ac`` is null for files that are not read, so unnesting alone drops them.
+    """
+    return explode_reports(classify_files(distinct_files(landing)))
 
 
 def snapshot_counts(read: DataFrame) -> DataFrame:
