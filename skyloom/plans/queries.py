@@ -429,3 +429,87 @@ def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive.append_to_archive(spark, landing(spark, tables_dir), root)
     return archive.read_archive(spark, root)
 
+
+
+# -- increments and streams ---------------------------------------------------------
+
+def _landing_source(tables_dir: str):
+    from skyloom.streaming.jobs import LandingSource
+    return LandingSource(tables_dir.rstrip("/"), glob="snapshot_files.parquet")
+
+
+def incremental_track_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean tracks built one landing day at a time, never rewriting stored rows."""
+    from skyloom.operators.track_store import TrackStore
+    lake, run = _validated_run(spark, tables_dir)
+    valid = stages.validated_with_landing(spark, run)
+    store = TrackStore(spark, f"{lake}/incremental_tracks")
+    landing_day = F.to_date("landed_at")
+    days = sorted(r[0] for r in valid.select(landing_day).distinct().collect())
+    for day in days:
+        increment = valid.where(landing_day == F.lit(day)).drop("landed_at")
+        store.append(tracks.normalize_timestamp(increment))
+    return store.clean()
+
+
+def stream_validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import stream_validate
+    configure(spark)
+    validator = stream_validate(spark, _landing_source(tables_dir),
+                                new_run_folder(spark, "stream-validate"), AS_OF_MS)
+    return validator.valid()
+
+
+def stream_quarantine_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import stream_validate
+    configure(spark)
+    validator = stream_validate(spark, _landing_source(tables_dir),
+                                new_run_folder(spark, "stream-quarantine"), AS_OF_MS)
+    return validator.quarantined()
+
+
+def stream_archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import ArchiveStream
+    configure(spark)
+    job = ArchiveStream(spark, new_run_folder(spark, "stream-archive"))
+    job.run(_landing_source(tables_dir))
+    return job.archived()
+
+
+def stream_clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import CleanTrackStream
+    configure(spark)
+    job = CleanTrackStream(spark, new_run_folder(spark, "stream-clean"), AS_OF_MS)
+    job.run(_landing_source(tables_dir))
+    return job.clean()
+
+
+def stream_emergency_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import ALERT_COLUMNS, EmergencyAlertStream
+    configure(spark)
+    job = EmergencyAlertStream(spark, new_run_folder(spark, "stream-alerts"), AS_OF_MS)
+    job.run(_landing_source(tables_dir))
+    return job.alerts().select(*ALERT_COLUMNS)
+
+
+def stream_windowed_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import windowed_region_counts
+    configure(spark)
+    return windowed_region_counts(spark, _landing_source(tables_dir),
+                                  new_run_folder(spark, "stream-region-counts"), AS_OF_MS)
+
+
+def stream_hourly_active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyloom.streaming.jobs import hourly_active_aircraft as hourly
+    configure(spark)
+    return hourly(spark, _landing_source(tables_dir),
+                  new_run_folder(spark, "stream-hourly"), AS_OF_MS)
+
+
+def continuous_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact table after loading the landing stream continuously into the stored schema."""
+    from skyloom.streaming.jobs import ContinuousWarehouseLoad
+    wh = _stored_warehouse(spark, tables_dir)
+    job = ContinuousWarehouseLoad(spark, new_run_folder(spark, "stream-load"), wh, AS_OF_MS)
+    job.run(_landing_source(tables_dir))
+    return wh.facts()
