@@ -333,6 +333,25 @@ def ml_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(features.schema).parquet(path)
 
 
+def placeholder_track_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted report assigned to a physical track within its (possibly shared) address."""
+    from skyloom.operators import behaviour
+    _, run = _validated_run(spark, tables_dir)
+    return behaviour.separate_tracks(stages.validated_of(spark, run))
+
+
+def flight_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight segments with motion features, labelled ground, orbit, low-level or transit."""
+    from skyloom.operators import behaviour
+    return behaviour.segment_profiles(_clean(spark, tables_dir))
+
+
+def activity_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each observation's robust z-score against its aircraft class, and the feature behind it."""
+    from skyloom.operators import behaviour
+    return behaviour.anomaly_scores(_clean(spark, tables_dir))
+
+
 # -- star schema -------------------------------------------------------------------
 
 def aircraft_count_by_type(spark, tables_dir):
