@@ -28,9 +28,10 @@ def elapsed_ms(ts: Column, prev_ts: Column) -> Column:
     return F.unix_millis(ts) - F.unix_millis(prev_ts)
 
 
-def with_previous(clean: DataFrame, columns: list[str], k: int = 1) -> DataFrame:
+def with_previous(clean: DataFrame, columns: list[str], k: int = 1,
+                  keep_bucket: bool = False) -> DataFrame:
     """Clean rows with the aircraft's previous row's ``columns`` as ``prev_*``."""
-    return ordered.previous_values(clean, KEY, TS, columns, k=k)
+    return ordered.previous_values(clean, KEY, TS, columns, k=k, keep_bucket=keep_bucket)
 
 
 # -- simple aggregates ------------------------------------------------------------
@@ -184,13 +185,14 @@ def callsign_changes(clean: DataFrame) -> DataFrame:
 def segment_rows(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS,
                  columns: tuple[str, ...] = ("alt_baro", "region", "heading_change_deg")) -> DataFrame:
     """Clean rows with ``segment_no`` (from 1 per aircraft) and ``segment_start`` flag."""
-    rows = with_previous(clean.select(KEY, TS, *columns), [TS])
+    rows = with_previous(clean.select(KEY, TS, *columns), [TS], keep_bucket=True)
     start = (F.col("prev_timestamp").isNull()
              | (elapsed_ms(F.col(TS), F.col("prev_timestamp")) > max_gap_ms))
     flagged = rows.withColumn("segment_start", start).withColumn(
         "_start_n", start.cast("long")).drop("prev_timestamp")
     numbered = ordered.running_sum(flagged, KEY, TS, "_start_n", "segment_no")
-    return numbered.drop("_start_n").withColumn("segment_no", F.col("segment_no").cast("int"))
+    return (numbered.drop("_start_n", ordered.BUCKET)
+            .withColumn("segment_no", F.col("segment_no").cast("int")))
 
 
 def flight_segments(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:

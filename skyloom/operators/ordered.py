@@ -58,16 +58,18 @@ def bucket_window(keys: str | Sequence[str], order: Sequence[Column | str]):
 def previous_values(df: DataFrame, keys: str | Sequence[str], ts: str,
                     columns: Sequence[str], k: int = 1,
                     bucket_ms: int = DEFAULT_BUCKET_MS,
-                    prefix: str = "prev") -> DataFrame:
+                    prefix: str = "prev", keep_bucket: bool = False) -> DataFrame:
     """Add ``{prefix}{j}_{c}``: column ``c`` of the j-th previous row of the key.
 
     Rows are ordered by ``ts`` within each key (``ts`` must be unique per key);
     j runs from 1 to ``k``.  The first rows of a key get null.  For ``k == 1``
-    the columns are named ``{prefix}_{c}``.
+    the columns are named ``{prefix}_{c}``.  With ``keep_bucket`` the bucket
+    column stays, so a following per-key step can reuse the partitioning
+    instead of shuffling the rows again.
     """
     if k == 1:
-        return dedupe_with_previous(df, keys, ts, columns, bucket_ms=bucket_ms,
-                                    prefix=prefix).drop(BUCKET)
+        out = dedupe_with_previous(df, keys, ts, columns, bucket_ms=bucket_ms, prefix=prefix)
+        return out if keep_bucket else out.drop(BUCKET)
     keys = _keys(keys)
     base = df if BUCKET in df.columns else with_bucket(df, ts, bucket_ms, keys)
     w = bucket_window(keys, [F.col(ts)])
