@@ -56,3 +56,21 @@ def test_running_sum_and_sequence(spark):
     seq = ordered.global_sequence(df.select("k", "ts"), "k", "ts", bucket_ms=900_000)
     want_seq = df.select("k", "ts", F.row_number().over(Window.orderBy("k", "ts")).alias("seq"))
     assert seq.exceptAll(want_seq).count() == 0 and want_seq.exceptAll(seq).count() == 0
+
+
+def test_hot_key_is_spread_over_many_tasks(spark):
+    # One address holds well over a third of all rows.
+    rows = [("hot", BASE + timedelta(seconds=7 * i), float(i)) for i in range(12000)]
+    rows += [(f"k{i % 40}", BASE + timedelta(seconds=61 * i), float(i)) for i in range(8000)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = ordered.previous_values(df, "k", "ts", ["v"], bucket_ms=3_600_000)
+        hot = (out.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p"))
+               .count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    counts = sorted(r["count"] for r in hot)
+    assert sum(counts) == 12000
+    assert len(counts) >= 4, "the hot key must not sit in one task"
+    assert counts[-1] <= 0.5 * 12000
