@@ -299,3 +299,34 @@ def ml_feature_table(clean: DataFrame, window_rows: int = 5) -> DataFrame:
         (F.col("alt_baro") - F.col("prev1_alt_baro")).alias("altitude_change"),
         stddev.alias("speed_variability"),
         "aircraft_type", "region")
+
+
+# -- daily summaries ---------------------------------------------------------------
+
+def aircraft_daily_summary(clean: DataFrame, max_gap_ms: int = LEG_GAP_MS) -> DataFrame:
+    """Per aircraft and UTC day: observations, first and last time, top altitude,
+    distance over legs at most ``max_gap_ms`` long (credited to the later row's
+    day) and regions visited."""
+    rows = with_previous(clean.select(KEY, TS, "lat", "lon", "alt_baro", "region"),
+                         [TS, "lat", "lon"])
+    leg = elapsed_ms(F.col(TS), F.col("prev_timestamp")) <= max_gap_ms
+    dist = F.when(leg, great_circle_nm(F.col("prev_lat"), F.col("prev_lon"),
+                                       F.col("lat"), F.col("lon")))
+    return rows.groupBy(KEY, F.to_date(TS).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_obs"), F.min(TS).alias("first_ts"), F.max(TS).alias("last_ts"),
+        F.max("alt_baro").alias("max_alt"),
+        F.coalesce(F.sum(dist), F.lit(0.0)).alias("distance_nm"),
+        F.size(F.collect_set("region")).alias("n_regions"))
+
+
+def region_dwell_time(clean: DataFrame, max_gap_ms: int = LEG_GAP_MS) -> DataFrame:
+    """Per region and UTC day: hours aircraft spent there, from consecutive
+    observations at most ``max_gap_ms`` apart that share the region (credited
+    to the later row's day), and the aircraft seen there that day."""
+    rows = with_previous(clean.select(KEY, TS, "region"), [TS, "region"])
+    gap = elapsed_ms(F.col(TS), F.col("prev_timestamp"))
+    stay = F.when((gap <= max_gap_ms) & (F.col("prev_region") == F.col("region")),
+                  gap / F.lit(3_600_000.0))
+    return rows.groupBy("region", F.to_date(TS).alias("day")).agg(
+        F.coalesce(F.sum(stay), F.lit(0.0)).alias("dwell_hours"),
+        F.count_distinct(KEY).alias("n_aircraft"))

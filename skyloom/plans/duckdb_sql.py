@@ -596,3 +596,20 @@ UNION ALL
 SELECT 'load', NULL, NULL, (SELECT count(*) FROM clean),
        (SELECT count(*) FROM new_facts n ANTI JOIN stored_facts s USING (aircraft_id, "timestamp"))
 """
+
+AIRCRAFT_DAILY_SUMMARY_SQL = SNAPSHOT_CTES + _PAIRS + f"""
+SELECT acft_ID, CAST("timestamp" AS DATE) AS day, count(*) AS n_obs, min("timestamp") AS first_ts,
+       max("timestamp") AS last_ts, max(alt_baro) AS max_alt,
+       coalesce(sum(CASE WHEN ts_ms - p_ts <= 1800000
+                         THEN {_haversine('p_lat', 'p_lon', 'lat', 'lon')} END), 0.0) AS distance_nm,
+       CAST(count(DISTINCT region) AS INTEGER) AS n_regions
+FROM pairs GROUP BY ALL
+"""
+
+REGION_DWELL_TIME_SQL = SNAPSHOT_CTES + _PAIRS + """
+SELECT region, CAST("timestamp" AS DATE) AS day,
+       coalesce(sum(CASE WHEN ts_ms - p_ts <= 1800000 AND p_region = region
+                         THEN (ts_ms - p_ts) / 3600000.0 END), 0.0) AS dwell_hours,
+       count(DISTINCT acft_ID) AS n_aircraft
+FROM pairs GROUP BY ALL
+"""

@@ -324,6 +324,16 @@ def formation_pairs(spark, tables_dir):
     return activity.formation_pairs(_clean(spark, tables_dir))
 
 
+def aircraft_daily_summary(spark, tables_dir):
+    """Per aircraft and day: observations, first and last seen, top altitude, distance, regions."""
+    return activity.aircraft_daily_summary(_clean(spark, tables_dir))
+
+
+def region_dwell_time(spark, tables_dir):
+    """Per region and day: aircraft-hours spent there and aircraft seen."""
+    return activity.region_dwell_time(_clean(spark, tables_dir))
+
+
 def ml_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table, written as a run-stamped ``ml_features`` dataset and read back."""
     lake, _ = _validated_run(spark, tables_dir)

@@ -49,6 +49,8 @@ CASES = {
     "loiter_segments": sql.LOITER_SEGMENTS_SQL,
     "formation_pairs": sql.FORMATION_PAIRS_SQL,
     "ml_feature_table": sql.ML_FEATURE_TABLE_SQL,
+    "aircraft_daily_summary": sql.AIRCRAFT_DAILY_SUMMARY_SQL,
+    "region_dwell_time": sql.REGION_DWELL_TIME_SQL,
     "load_star_schema": sql.LOAD_STAR_SCHEMA_SQL,
     "load_dim_aircraft": sql.LOAD_DIM_AIRCRAFT_SQL,
     "load_dim_location": sql.LOAD_DIM_LOCATION_SQL,
