@@ -4,12 +4,15 @@ All times in this library are UTC.  Parquet timestamps are written as
 microsecond INT64 rather than the legacy INT96 encoding.  Durable outputs (runs,
 warehouse tables, streaming checkpoints) live under one *lake* folder, which
 must be shared storage on a cluster: the ``skyloom.lake.dir`` setting if present,
-otherwise a ``skyloom`` folder below the session's checkpoint directory, or
-else below the SQL warehouse directory (``spark.sql.warehouse.dir``).
+otherwise a ``skyloom`` folder below the session's checkpoint directory.  A
+local-mode session with neither gets a fresh temporary folder, recorded in the
+session so later jobs reuse it; a cluster session with neither uses the SQL
+warehouse directory (``spark.sql.warehouse.dir``), which is shared storage there.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -50,7 +53,14 @@ def lake_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(LAKE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
+    if base:
+        return base.rstrip("/") + "/skyloom"
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="skyloom-lake-")
+        spark.conf.set(LAKE_CONF, local)
+        return local
+    base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             "No shared output folder: set 'skyloom.lake.dir' or spark.checkpoint.dir"

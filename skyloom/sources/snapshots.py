@@ -41,8 +41,12 @@ def spread(landing: DataFrame) -> DataFrame:
     alone; a small one (a few row groups) is spread round-robin, which moves
     little data and keeps JSON parsing from running on one or two cores.
     """
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() >= cores:
+    try:
+        cores = landing.sparkSession.sparkContext.defaultParallelism
+        splits = landing.rdd.getNumPartitions()
+    except Exception:
+        return landing
+    if splits >= cores:
         return landing
     return landing.repartition(cores)
 
