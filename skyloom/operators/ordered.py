@@ -182,6 +182,3 @@ def global_sequence(df: DataFrame, key: str, ts: str, out: str = "seq",
     numbered = running_sum(ones, key, ts, "_one", out, bucket_ms, key_offsets=key_offsets)
     return numbered.drop("_one", BUCKET)
 
-
-def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET, ROW_IN_BUCKET, BUCKET_ROWS)

@@ -18,6 +18,8 @@ latest tail before a day is the look-back, so history is never rescanned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +67,7 @@ class TrackStore:
         empty([], self._tails_schema()).write.mode("ignore").partitionBy(DAY).parquet(self.tails_path)
 
     def clean(self) -> DataFrame:
-        """The clean track table (contract columns only)."""
+        """The clean track table, without its partition column."""
         return (self.spark.read.schema(self._clean_schema()).parquet(self.clean_path)
                 .select(*schemas.names(schemas.CLEAN)))
 
@@ -101,7 +103,7 @@ class TrackStore:
         self._overwrite_days(tails, self.tails_path)
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        import uuid
+        """Write ``df`` to a fresh staging folder and read it back (cuts lineage)."""
         path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
