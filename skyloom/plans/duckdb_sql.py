@@ -613,3 +613,41 @@ SELECT region, CAST("timestamp" AS DATE) AS day,
        count(DISTINCT acft_ID) AS n_aircraft
 FROM pairs GROUP BY ALL
 """
+
+# Increments by landing day: a key's row comes from the earliest day's batch
+# that holds it (survivor order inside the batch); its previous row is the
+# latest earlier row of the aircraft stored by the same or an earlier batch.
+INCREMENTAL_TRACK_APPEND_SQL = SNAPSHOT_CTES + f"""
+, inc_rows AS (
+    SELECT *, CAST(trunc("timestamp") AS BIGINT) AS t_ms,
+           CAST({_utc('landed_at')} AS DATE) AS batch_day
+    FROM valid
+), inc AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY acft_ID, t_ms
+                                     ORDER BY batch_day, snapshot_ms, source_file, report_pos) AS k
+        FROM inc_rows) WHERE k = 1
+), inc_prev AS (
+    SELECT f.*,
+           (SELECT arg_max(struct_pack(ts := g.t_ms, alt := g.alt_baro, gs := g.gs,
+                                       hd := g.heading), g.t_ms)
+            FROM inc g WHERE g.acft_ID = f.acft_ID AND g.t_ms < f.t_ms
+                         AND g.batch_day <= f.batch_day) AS p
+    FROM inc f
+)
+SELECT acft_ID, callsign, registration, type_code, "desc", owner, category, lat, lon,
+    position_source, alt_baro, on_ground, geom_alt, gs, heading, climb_rate,
+    epoch_ms(t_ms) AS "timestamp", seen, seen_pos, squawk, emergency,
+    (t_ms - p.ts) // 1000 AS time_delta_s,
+    CASE WHEN (t_ms - p.ts) // 1000 = 0 THEN NULL
+         ELSE CAST(alt_baro - p.alt AS DOUBLE) / (CAST((t_ms - p.ts) // 1000 AS DOUBLE) / 60.0)
+    END AS computed_climb_rate_fpm,
+    CASE WHEN (t_ms - p.ts) // 1000 = 0 THEN NULL
+         ELSE (gs - p.gs) / CAST((t_ms - p.ts) // 1000 AS DOUBLE)
+    END AS acceleration_kts_per_s,
+    ((((heading - p.hd + 180.0) % 360.0) + 360.0) % 360.0) - 180.0 AS heading_change_deg,
+    gs * CAST(1.15078 AS DOUBLE) AS speed_mph,
+    {_class_case('type_code')} AS aircraft_type,
+    {_region_case('lat', 'lon')} AS region
+FROM inc_prev
+"""

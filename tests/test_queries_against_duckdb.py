@@ -67,6 +67,7 @@ CASES = {
     "stream_archive_snapshots": sql.ARCHIVE_SNAPSHOTS_SQL,
     "stream_clean_tracks": sql.CLEAN_TRACKS_SQL,
     "stream_emergency_alerts": sql.EMERGENCY_SQUAWK_EVENTS_SQL,
+    "incremental_track_append": sql.INCREMENTAL_TRACK_APPEND_SQL,
 }
 
 ORDERED = {"sort_tracks"}
