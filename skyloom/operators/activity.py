@@ -296,7 +296,7 @@ def ml_feature_table(clean: DataFrame, window_rows: int = 5) -> DataFrame:
         F.col("computed_climb_rate_fpm").alias("climb_rate"),
         F.col("acceleration_kts_per_s").alias("acceleration"),
         F.col("heading_change_deg").alias("heading_change"),
-        (F.col("alt_baro") - F.col("prev1_alt_baro")).alias("altitude_change"),
+        (F.col("alt_baro") - F.col("prev1_alt_baro")).cast("double").alias("altitude_change"),
         stddev.alias("speed_variability"),
         "aircraft_type", "region")
 

@@ -462,7 +462,7 @@ GROUP BY ALL
 ML_FEATURE_TABLE_SQL = SNAPSHOT_CTES + """
 SELECT acft_ID, "timestamp", computed_climb_rate_fpm AS climb_rate,
        acceleration_kts_per_s AS acceleration, heading_change_deg AS heading_change,
-       alt_baro - lag(alt_baro) OVER w AS altitude_change,
+       CAST(alt_baro - lag(alt_baro) OVER w AS DOUBLE) AS altitude_change,
        stddev_samp(speed_mph) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS speed_variability,
        aircraft_type, region
 FROM clean WINDOW w AS (PARTITION BY acft_ID ORDER BY ts_ms)
