@@ -195,22 +195,50 @@ def segment_rows(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS,
             .withColumn("segment_no", F.col("segment_no").cast("int")))
 
 
+def segment_buckets(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
+    """Per (aircraft, time bucket) summaries with the segment each bucket belongs to.
+
+    Buckets are exactly ``max_gap_ms`` wide, so two rows in one bucket are
+    always closer than the gap: a segment can only start at a bucket's first
+    row, when the previous non-empty bucket ended more than the gap earlier.
+    Everything here is an aggregate that combines map-side, followed by a
+    window over the (few) buckets of each aircraft; rows are never shuffled
+    whole, and a hot address costs one summary row per bucket.
+    """
+    rows = ordered.with_bucket(clean, TS, max_gap_ms, KEY)
+    summary = rows.groupBy(KEY, ordered.BUCKET).agg(
+        F.min(TS).alias("_first"), F.max(TS).alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.max("alt_baro").alias("_max_alt"),
+        F.collect_set("region").alias("_regions"),
+        F.sum(F.abs("heading_change_deg")).alias("_turn"),
+        F.min_by(F.abs("heading_change_deg"), TS).alias("_first_turn"),
+        F.min_by("region", TS).alias("_first_region"))
+    w = Window.partitionBy(KEY).orderBy(ordered.BUCKET)
+    prev_last = F.lag("_last").over(w)
+    start = prev_last.isNull() | (elapsed_ms(F.col("_first"), prev_last) > max_gap_ms)
+    flagged = summary.withColumn("_start", start)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.withColumn("segment_no",
+                              F.sum(F.col("_start").cast("int")).over(running).cast("int"))
+
+
 def flight_segments(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
-    seg = segment_rows(clean, max_gap_ms)
+    seg = segment_buckets(clean, max_gap_ms)
     return seg.groupBy(KEY, "segment_no").agg(
-        F.min(TS).alias("start_ts"), F.max(TS).alias("end_ts"),
-        F.count(F.lit(1)).alias("n_obs"), F.max("alt_baro").alias("max_alt"),
-        F.size(F.collect_set("region")).alias("n_regions"))
+        F.min("_first").alias("start_ts"), F.max("_last").alias("end_ts"),
+        F.sum("_n").alias("n_obs"), F.max("_max_alt").alias("max_alt"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_regions")))).alias("n_regions"))
 
 
 def loiter_segments(clean: DataFrame, min_turn: float = LOITER_TURN_DEG,
                     max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
-    seg = segment_rows(clean, max_gap_ms)
-    turn = F.when(~F.col("segment_start"), F.abs("heading_change_deg"))
+    """Segments whose total absolute turn, first row excluded, is at least ``min_turn``."""
+    seg = segment_buckets(clean, max_gap_ms)
+    first_turn = F.when(F.col("_start"), F.coalesce("_first_turn", F.lit(0.0))).otherwise(F.lit(0.0))
     per_segment = seg.groupBy(KEY, "segment_no").agg(
-        F.min(TS).alias("start_ts"), F.max(TS).alias("end_ts"),
-        F.coalesce(F.sum(turn), F.lit(0.0)).alias("total_turn"),
-        F.min_by("region", TS).alias("region"))
+        F.min("_first").alias("start_ts"), F.max("_last").alias("end_ts"),
+        (F.coalesce(F.sum("_turn"), F.lit(0.0)) - F.sum(first_turn)).alias("total_turn"),
+        F.min_by("_first_region", "_first").alias("region"))
     return per_segment.where(F.col("total_turn") >= min_turn).select(
         KEY, "segment_no", "start_ts", "end_ts", "total_turn", "region")
 
