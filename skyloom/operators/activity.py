@@ -184,15 +184,17 @@ def callsign_changes(clean: DataFrame) -> DataFrame:
 
 def segment_rows(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS,
                  columns: tuple[str, ...] = ("alt_baro", "region", "heading_change_deg")) -> DataFrame:
-    """Clean rows with ``segment_no`` (from 1 per aircraft) and ``segment_start`` flag."""
-    rows = with_previous(clean.select(KEY, TS, *columns), [TS], keep_bucket=True)
-    start = (F.col("prev_timestamp").isNull()
-             | (elapsed_ms(F.col(TS), F.col("prev_timestamp")) > max_gap_ms))
-    flagged = rows.withColumn("segment_start", start).withColumn(
-        "_start_n", start.cast("long")).drop("prev_timestamp")
-    numbered = ordered.running_sum(flagged, KEY, TS, "_start_n", "segment_no")
-    return (numbered.drop("_start_n", ordered.BUCKET)
-            .withColumn("segment_no", F.col("segment_no").cast("int")))
+    """Clean rows with ``segment_no`` (from 1 per aircraft) and ``segment_start`` flag.
+
+    Segment numbers come from :func:`segment_buckets` and are joined back on
+    (aircraft, bucket), so the rows are shuffled once, spread by bucket.
+    """
+    rows = ordered.with_bucket(clean.select(KEY, TS, *columns), TS, max_gap_ms, KEY)
+    numbers = segment_buckets(clean, max_gap_ms).select(
+        KEY, ordered.BUCKET, "segment_no", "_start", "_first")
+    joined = rows.join(numbers, [KEY, ordered.BUCKET], "inner")
+    start = F.col("_start") & (F.col(TS) == F.col("_first"))
+    return joined.select(KEY, TS, *columns, "segment_no", start.alias("segment_start"))
 
 
 def segment_buckets(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
