@@ -132,8 +132,10 @@ class TrackStore:
             (added.sortWithinPartitions(DAY, "acft_ID", "timestamp").write.mode("append")
              .partitionBy(DAY).parquet(self.clean_path))
             days = [r[DAY] for r in added.select(DAY).distinct().collect()]
-            refreshed = self._clean_with_day().where(F.col(DAY).isin(days))
-            self._write_tails(self._staged(refreshed, "tails"))
+            # A day's new tail is the latest of its old tail and the rows just added.
+            candidates = (self._tails().where(F.col(DAY).isin(days))
+                          .unionByName(added.select(*TAIL_COLUMNS, DAY)))
+            self._write_tails(self._staged(candidates, "tails"))
         return n
 
     def rebuild_from_day(self, validated_normalized: DataFrame, day) -> None:
