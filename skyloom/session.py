@@ -33,12 +33,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
     found = checkpoint_dir(spark)
@@ -56,7 +66,7 @@ def lake_root(spark: SparkSession) -> str:
     base = checkpoint_dir(spark)
     if base:
         return base.rstrip("/") + "/skyloom"
-    if spark.sparkContext.master.startswith("local"):
+    if _is_local(spark):
         local = tempfile.mkdtemp(prefix="skyloom-lake-")
         spark.conf.set(LAKE_CONF, local)
         return local
