@@ -6,8 +6,8 @@
 2. An odd sketch says which candidates are worth confirming: one MinHash
    sample from each of 1,024 hash ranges flips one bit of a 2,048-bit parity
    map, and the population count of two maps' XOR estimates the similarity
-   within about 0.013.  Pairs estimated more than five times that below the
-   threshold are left out.
+   within about 0.013, closer for short texts.  Pairs estimated more than five
+   times that below the threshold are left out.
 3. The full shingle sets of the remaining pairs decide.
 
 Groups of copies never meet as all their pairs.  Equal sets are one node.  Each
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from skyloom.llm.components import components
 from skyloom.llm.shingles import mix, shingle_set, word_hashes
@@ -33,8 +33,8 @@ from skyloom.llm.storage import Scratch, join_by_size, sorted_groups
 WIDTH = 5
 BANDS, ROWS = 32, 6
 SAMPLES, SKETCH_BITS = 1024, 2048
-#: How far below the threshold a sketch's estimate may lie for the pair to be confirmed.
-MARGIN = 0.07
+#: How far below the threshold a sketch's estimate may lie for the pair to be confirmed, for very long and very short sets.
+MARGIN, LEAST_MARGIN = 0.07, 0.02
 #: Rows on either side of a cell, in which the remaining members of a bucket are compared.
 CELL = 128
 
@@ -53,36 +53,32 @@ def band_keys(members: np.ndarray) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=_U))
 
 
-def odd_sketch(members: np.ndarray) -> tuple[np.ndarray, int]:
-    """The parity map of the set's MinHash samples as 64-bit words, and the number of samples."""
+def odd_sketch(members: np.ndarray) -> np.ndarray:
+    """The parity map of the set's MinHash samples as 64-bit words."""
     first = np.searchsorted(members, _RANGES)
     samples = members[first[first < np.append(first[1:], len(members))]]
     bits = (mix(samples) >> _U(40)) % _U(SKETCH_BITS)
     parity = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(parity.astype(np.uint8)).view(_U), len(samples)
+    return np.packbits(parity.astype(np.uint8)).view(_U)
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, sizes, keys, sketches, samples = [], [], [], [], []
+        digests, sizes, keys, sketches = [], [], [], []
         for words in word_hashes(batch.column("text")):
             members = shingle_set(words, WIDTH)
             digests.append(xxhash.xxh3_128_digest(members.tobytes()))
             sizes.append(len(members))
             if len(members):
-                sketch, count = odd_sketch(members)
                 keys.append(band_keys(members).view(np.int64))
-                sketches.append(sketch.view(np.int64))
-                samples.append(count)
+                sketches.append(odd_sketch(members).view(np.int64))
             else:
                 keys.append([])
                 sketches.append([])
-                samples.append(0)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-            pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
-            pa.array(samples, pa.int32())],
-            names=["doc_id", "digest", "n_shingles", "bands", "sketch", "samples"])
+            pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["doc_id", "digest", "n_shingles", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +97,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(digests, pa.binary()), pa.array(sets, pa.list_(pa.int64()))], names=["digest", "members"])
 
 
-def _estimate_at_least(least: float):
-    """Whether the sketches of a pair (sketch_a, samples_a, ...) allow that similarity."""
-    odd = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    # E[odd bits] = bits/2 * (1 - exp(-2 * differing samples / bits)), solved for the bound on the odd bits.
-    differing = (1 - least) * (F.col("samples_a") + F.col("samples_b"))
-    return odd <= SKETCH_BITS / 2 * (1 - F.exp(-2 * differing / SKETCH_BITS))
+def _most_odd_bits(a, b, least: float, exp):
+    """How many bits the sketches of sets of ``a`` and ``b`` shingles may differ in at the ``least`` similarity.
+
+    The expected number of differing samples follows from how many hash ranges
+    hold no shingle of either set, and gives the expected parity differences.
+    Short sets fill few ranges with more than one shingle, so their estimate is
+    nearly exact and needs little margin.  Works on arrays and on columns.
+    """
+    def at(similarity):
+        without_a, without_b = exp(-1.0 * a / SAMPLES), exp(-1.0 * b / SAMPLES)
+        without_both = exp(-1.0 * (a + b) / (SAMPLES * (1 + similarity)))
+        differing = SAMPLES * (2 - without_a - without_b - 2 * similarity * (1 - without_both))
+        return SKETCH_BITS / 2 * (1 - exp(-2.0 * differing / SKETCH_BITS))
+
+    crowded = 1 - exp(-1.0 * (a + b) / (2 * SAMPLES))
+    return at(least - LEAST_MARGIN) * (1 - crowded) + at(least - MARGIN) * crowded
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,15 +151,14 @@ def _compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the pairs of different components in one cell whose sketches are close."""
     width = SKETCH_BITS // 64
     sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(_U).reshape(-1, width)
-    samples = table.column("samples").to_numpy()
+    sizes = table.column("n_shingles").to_numpy()
     _, root = np.unique(np.array(table.column("root").to_pylist(), dtype=object), return_inverse=True)
     lefts, rights = [], []
     for row in range(len(sketches) - 1):
         other = row + 1 + np.flatnonzero(root[row + 1 :] != root[row])
         if len(other):
             odd = np.bitwise_count(sketches[other] ^ sketches[row]).sum(axis=1)
-            bound = SKETCH_BITS / 2 * (1 - np.exp(-2 * (1 - least) * (samples[other] + samples[row]) / SKETCH_BITS))
-            other = other[odd <= bound]
+            other = other[odd <= _most_odd_bits(sizes[other], sizes[row], least, np.exp)]
             lefts.append(np.full(len(other), row))
             rights.append(other)
     if not lefts:
@@ -191,20 +196,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
-    least = percent / 100 - MARGIN
+    least = percent / 100
     id_type = docs.schema["doc_id"].dataType.simpleString()
     profiles = scratch.keep(docs.mapInArrow(
-        _profiles, f"doc_id {id_type}, digest binary, n_shingles long, bands array<long>, sketch array<long>, samples int"), "profiles")
+        _profiles, f"doc_id {id_type}, digest binary, n_shingles long, bands array<long>, sketch array<long>"), "profiles")
     nodes = scratch.keep(profiles.where("n_shingles > 0").dropDuplicates(["digest"]), "nodes")
     entries = nodes.select("digest", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("digest").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = scratch.keep(entries.join(buckets.select("band", "centre"), "band"), "members")
+    buckets = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # The member that meets the most others over all bands is the likeliest source of a group of copies.
+    members = scratch.keep(entries.join(buckets, "band").withColumn("meets", F.sum("n").over(Window.partitionBy("digest"))).drop("n"), "members")
+    centres = members.groupBy("band").agg(F.max_by("digest", F.struct("meets", "digest")).alias("centre"))
 
-    sketches = nodes.select("digest", "sketch", "samples")
-    stars = members.where("digest != centre").select(F.col("digest").alias("a"), F.col("centre").alias("b")).distinct()
+    sketches = nodes.select("digest", "sketch", "n_shingles")
+    stars = members.join(centres, "band").where("digest != centre").select(F.col("digest").alias("a"), F.col("centre").alias("b")).distinct()
+    odd = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     stars = scratch.keep(
-        stars.join(sketches.toDF("a", "sketch_a", "samples_a"), "a").join(sketches.toDF("b", "sketch_b", "samples_b"), "b")
-        .where(_estimate_at_least(least)).select("a", "b"), "stars")
+        stars.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
+        .where(odd <= _most_odd_bits(F.col("size_a"), F.col("size_b"), least, F.exp)).select("a", "b"), "stars")
     met = scratch.keep(members.select("digest").distinct().join(nodes.select("digest", "doc_id"), "digest"), "met")
     ids = scratch.keep(met.select("doc_id").distinct(), "ids")
     sets = scratch.keep(
