@@ -32,7 +32,7 @@ WIDTH = 5
 class ItemIndex:
     """Samples and full shingle sets of one portion of the items."""
 
-    item_ids: list
+    item_ids: pa.Array
     members: list[np.ndarray]
     least_hits: np.ndarray
     sample: np.ndarray  # ascending
@@ -52,7 +52,7 @@ class ItemIndex:
                 yield item, share
 
 
-def index_items(item_ids: list, texts: pa.Array, least: float) -> ItemIndex:
+def index_items(item_ids: pa.Array, texts: pa.Array, least: float) -> ItemIndex:
     """Partition the items by size and sample each of them.
 
     Up to SAMPLE shingles an item is its own sample.  A larger item must show
@@ -84,18 +84,19 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Da
     portions = max(1, -(-items.count() // PORTION_ITEMS))
 
     def searched(portion: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion).toArrow().combine_chunks()
-        texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
-        index = docs.sparkSession.sparkContext.broadcast(index_items(rows.column("item_id").to_pylist(), texts, least))
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion).toArrow()
+        ids, texts = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in (rows.column("item_id"), rows.column("text")))
+        index = docs.sparkSession.sparkContext.broadcast(index_items(ids, texts, least))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [(row, index.value.item_ids[item], share) for row, words in enumerate(word_hashes(batch.column("text")))
+                found = [(row, item, share) for row, words in enumerate(word_hashes(batch.column("text")))
                          for item, share in index.value.search(shingle_set(words, WIDTH), least)]
                 if found:
-                    rows, ids, shares = zip(*found)
+                    rows, numbers, shares = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(rows)), pa.array(ids), pa.array(shares)], names=["doc_id", "item_id", "containment"])
+                        [batch.column("doc_id").take(pa.array(rows)), index.value.item_ids.take(pa.array(numbers)), pa.array(shares)],
+                        names=["doc_id", "item_id", "containment"])
 
         return docs.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, containment double")
 
