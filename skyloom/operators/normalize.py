@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from skyloom.functions.text import strip_unicode
 
 REPORT = "report"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def field(name: str, dtype: str, report: str = REPORT) -> Column:
-    """The value of key ``name`` cast to ``dtype``; null when absent, null or uncastable."""
-    return F.try_variant_get(F.col(report), f"$.{name}", dtype)
+    """The value of key ``name`` cast to ``dtype``; null when absent, null or uncastable.
+
+    Text counts as a number only in plain or exponent form; ``NaN`` does not.
+    """
+    value = F.try_variant_get(F.col(report), f"$.{name}", dtype)
+    if dtype != "double":
+        return value
+    return F.when(F.try_variant_get(F.col(report), f"$.{name}", "string").rlike(NUMBER), value)
 
 
 def raw(name: str, report: str = REPORT) -> Column:

@@ -62,9 +62,3 @@ def valid_reports(checked: DataFrame) -> DataFrame:
 def rejected_reports(checked: DataFrame) -> DataFrame:
     """Reports failing at least one rule, with every failed rule and the first."""
     return checked.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-
-
-def validate_split(flat: DataFrame, as_of_ms: float) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) from flattened reports; together they are all reports."""
-    checked = with_reasons(flat, as_of_ms)
-    return valid_reports(checked), rejected_reports(checked)

@@ -108,6 +108,15 @@ class TrackStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def clean_of(self, normalized: DataFrame) -> DataFrame:
+        """The stored clean rows of the given observations, read from their days only."""
+        keys = _with_day(normalized).select("acft_ID", "timestamp", DAY).distinct()
+        bounds = keys.agg(F.min(DAY).alias("lo"), F.max(DAY).alias("hi")).first()
+        stored = self._clean_with_day()
+        if bounds["lo"] is not None:
+            stored = stored.where(F.col(DAY).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        return stored.join(keys, ["acft_ID", "timestamp", DAY], "left_semi").select(*schemas.names(schemas.CLEAN))
+
     # -- increments ----------------------------------------------------------------
     def append(self, normalized: DataFrame) -> int:
         """Add new observations; stored keys win and stored rows never change.

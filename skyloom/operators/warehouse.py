@@ -221,9 +221,14 @@ class Warehouse:
         if found:
             raise AuditFailed(f"rebuilt facts violate key rules: {found}")
         n = staged.count()
+        stored = self.facts(with_date=True).where(F.col(DATE) >= F.to_date(start_col)).select(DATE).distinct()
+        stale = [r[DATE] for r in stored.join(staged.select(DATE).distinct(), DATE, "left_anti").collect()]
         (staged.sortWithinPartitions(DATE, *FACT_KEY).write.mode("overwrite").partitionBy(DATE)
          .option("partitionOverwriteMode", "dynamic")
          .parquet(self.path("fact_aircraft_activity")))
+        for day in stale:  # a dynamic overwrite leaves dates without a rebuilt row as they are
+            (staged.drop(DATE).limit(0).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path('fact_aircraft_activity')}/{DATE}={day}"))
         return n
 
     def audit(self) -> DataFrame:

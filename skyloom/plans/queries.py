@@ -145,7 +145,7 @@ def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, run = _validated_run(spark, tables_dir)
     checked = spark.read.schema(stages.CHECKED).parquet(run).where(
         F.col("status").isin(stages.STATUS_VALID, stages.STATUS_REJECTED))
-    day = F.to_date(F.timestamp_millis(F.col("snapshot_ms").cast("long")))
+    day = F.to_date(F.timestamp_millis(F.col("snapshot_ms").try_cast("long")))
     status = F.when(F.col("status") == stages.STATUS_VALID, F.lit("valid")).otherwise(F.col("reason"))
     counts = checked.groupBy(day.alias("day"), status.alias("status")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -156,7 +156,7 @@ def file_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from each read snapshot's poll time to its landing; late beyond an hour."""
     files = snapshots.read_files(snapshots.classify_files(
         snapshots.distinct_files(landing(spark, tables_dir))))
-    poll = F.timestamp_millis(F.col("snapshot_ms").cast("long"))
+    poll = F.timestamp_millis(F.col("snapshot_ms").try_cast("long"))
     latency = F.expr("(unix_micros(landed_at) - unix_micros(poll_ts)) div 1000")
     return (files.select("file_name", poll.alias("poll_ts"), "landed_at")
             .withColumn("latency_ms", latency)
@@ -462,9 +462,14 @@ def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- increments and streams ---------------------------------------------------------
 
-def _landing_source(tables_dir: str):
+def _landing_source(spark: SparkSession, tables_dir: str):
+    """The landing table as a stream: its folder of part files, or the single file in its parent folder."""
     from skyloom.streaming.jobs import LandingSource
-    return LandingSource(tables_dir.rstrip("/"), glob="snapshot_files.parquet")
+    name = "snapshot_files.parquet"
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if all(file.rstrip("/").endswith(f"/{name}") for file in spark.read.parquet(path).inputFiles()):
+        return LandingSource(tables_dir.rstrip("/"), glob=name)
+    return LandingSource(path)
 
 
 def incremental_track_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +489,7 @@ def incremental_track_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import stream_validate
     configure(spark)
-    validator = stream_validate(spark, _landing_source(tables_dir),
+    validator = stream_validate(spark, _landing_source(spark, tables_dir),
                                 new_run_folder(spark, "stream-validate"), AS_OF_MS)
     return validator.valid()
 
@@ -492,7 +497,7 @@ def stream_validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_quarantine_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import stream_validate
     configure(spark)
-    validator = stream_validate(spark, _landing_source(tables_dir),
+    validator = stream_validate(spark, _landing_source(spark, tables_dir),
                                 new_run_folder(spark, "stream-quarantine"), AS_OF_MS)
     return validator.quarantined()
 
@@ -501,7 +506,7 @@ def stream_archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import ArchiveStream
     configure(spark)
     job = ArchiveStream(spark, new_run_folder(spark, "stream-archive"))
-    job.run(_landing_source(tables_dir))
+    job.run(_landing_source(spark, tables_dir))
     return job.archived()
 
 
@@ -509,7 +514,7 @@ def stream_clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import CleanTrackStream
     configure(spark)
     job = CleanTrackStream(spark, new_run_folder(spark, "stream-clean"), AS_OF_MS)
-    job.run(_landing_source(tables_dir))
+    job.run(_landing_source(spark, tables_dir))
     return job.clean()
 
 
@@ -517,21 +522,21 @@ def stream_emergency_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import ALERT_COLUMNS, EmergencyAlertStream
     configure(spark)
     job = EmergencyAlertStream(spark, new_run_folder(spark, "stream-alerts"), AS_OF_MS)
-    job.run(_landing_source(tables_dir))
+    job.run(_landing_source(spark, tables_dir))
     return job.alerts().select(*ALERT_COLUMNS)
 
 
 def stream_windowed_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import windowed_region_counts
     configure(spark)
-    return windowed_region_counts(spark, _landing_source(tables_dir),
+    return windowed_region_counts(spark, _landing_source(spark, tables_dir),
                                   new_run_folder(spark, "stream-region-counts"), AS_OF_MS)
 
 
 def stream_hourly_active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyloom.streaming.jobs import hourly_active_aircraft as hourly
     configure(spark)
-    return hourly(spark, _landing_source(tables_dir),
+    return hourly(spark, _landing_source(spark, tables_dir),
                   new_run_folder(spark, "stream-hourly"), AS_OF_MS)
 
 
@@ -540,5 +545,5 @@ def continuous_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame
     from skyloom.streaming.jobs import ContinuousWarehouseLoad
     wh = _stored_warehouse(spark, tables_dir)
     job = ContinuousWarehouseLoad(spark, new_run_folder(spark, "stream-load"), wh, AS_OF_MS)
-    job.run(_landing_source(tables_dir))
+    job.run(_landing_source(spark, tables_dir))
     return wh.facts()

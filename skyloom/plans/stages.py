@@ -78,11 +78,7 @@ def run_validate(spark: SparkSession, landing: DataFrame, lake: str, as_of_ms: f
 
 
 def _read_status(spark: SparkSession, run_pattern: str, status: str) -> DataFrame:
-    try:
-        df = spark.read.schema(CHECKED).parquet(run_pattern)
-    except AnalysisException:
-        df = spark.createDataFrame([], CHECKED)
-    return df.where(F.col("status") == status)
+    return spark.read.schema(CHECKED).parquet(run_pattern).where(F.col("status") == status)
 
 
 def validated_of(spark: SparkSession, run_path: str) -> DataFrame:
@@ -106,8 +102,16 @@ def quarantined_of(spark: SparkSession, run_path: str) -> DataFrame:
 
 
 def all_validated(spark: SparkSession, lake: str) -> DataFrame:
-    """Valid reports of every validation run below ``lake`` as one table."""
-    return validated_of(spark, f"{lake.rstrip('/')}/{VALIDATED_PREFIX}_*")
+    """Valid reports of every validation run below ``lake`` as one table.
+
+    No valid report in any run gives an empty table; no run at all is an error.
+    """
+    try:
+        return runs.read_runs(spark, lake, VALIDATED_PREFIX, schemas.VALIDATED, f"/status={STATUS_VALID}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return runs.read_runs(spark, lake, VALIDATED_PREFIX, schemas.VALIDATED, "/*").limit(0)
 
 
 def clean_tracks(validated: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:

@@ -6,8 +6,7 @@ warehouse tables, streaming checkpoints) live under one *lake* folder, which
 must be shared storage on a cluster: the ``skyloom.lake.dir`` setting if present,
 otherwise a ``skyloom`` folder below the session's checkpoint directory.  A
 local-mode session with neither gets a fresh temporary folder, recorded in the
-session so later jobs reuse it; a cluster session with neither uses the SQL
-warehouse directory (``spark.sql.warehouse.dir``), which is shared storage there.
+session so later jobs reuse it; a cluster session with neither is an error.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Of a repeated key in a JSON object the last value counts, as in most JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -49,15 +50,6 @@ def _is_local(spark: SparkSession) -> bool:
         return False
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    found = checkpoint_dir(spark)
-    if found:
-        return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def lake_root(spark: SparkSession) -> str:
     """Root folder for durable outputs of this library."""
     explicit = spark.conf.get(LAKE_CONF, None)
@@ -70,12 +62,7 @@ def lake_root(spark: SparkSession) -> str:
         local = tempfile.mkdtemp(prefix="skyloom-lake-")
         spark.conf.set(LAKE_CONF, local)
         return local
-    base = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not base:
-        raise RuntimeError(
-            "No shared output folder: set 'skyloom.lake.dir' or spark.checkpoint.dir"
-        )
-    return base.rstrip("/") + "/skyloom"
+    raise RuntimeError("No shared output folder: set 'skyloom.lake.dir' or spark.checkpoint.dir")
 
 
 def new_run_folder(spark: SparkSession, kind: str) -> str:

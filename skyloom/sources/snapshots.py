@@ -115,14 +115,17 @@ def classify_files(files: DataFrame) -> DataFrame:
         name_ok.alias("_name_ok"),
         (F.length("body") == 0).alias("_empty"),
         utf8_ok.alias("_utf8_ok"),
-        F.when(name_ok & utf8_ok, F.try_parse_json(body_text(F.col("body")))).alias("_doc"),
-        F.substring(body_text(F.col("body")), 1, 4096).rlike(r"^[ \t\n\r]*\{").alias("_object_start"),
+        # In brackets, text after the first document makes more elements or no JSON at all.
+        F.when(name_ok & utf8_ok, F.try_parse_json(F.concat(F.lit("["), body_text(F.col("body")), F.lit("]")))).alias("_docs"),
+        F.endswith(F.rtrim(body_text(F.col("body")), F.lit(" \t\n\r")), F.lit("}")).alias("_object_end"),
     )
-    doc = F.col("_doc")
-    ac = F.try_variant_get(doc, "$.ac", "array<variant>")
-    now_v = F.try_variant_get(doc, "$.now", "variant")
+    docs = F.col("_docs")
+    ac = F.try_variant_get(docs, "$[0].ac", "array<variant>")
+    now_v = F.try_variant_get(docs, "$[0].now", "variant")
     now_numeric = F.coalesce(F.schema_of_variant(now_v).rlike(NUMERIC_VARIANT_PATTERN), F.lit(False))
-    is_object = doc.isNotNull() & F.coalesce(F.col("_object_start"), F.lit(False))
+    first = F.schema_of_variant(F.try_variant_get(docs, "$[0]", "variant"))
+    is_object = (F.coalesce(first.startswith("OBJECT"), F.lit(False)) & F.col("_object_end")
+                 & F.try_variant_get(docs, "$[1]", "variant").isNull())
     reason = (F.when(~F.col("_name_ok"), F.lit("not_snapshot_name"))
               .when(F.col("_empty"), F.lit("empty"))
               .when(~F.col("_utf8_ok"), F.lit("bad_utf8"))
@@ -132,7 +135,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     classified = parsed.select(
         "file_name", "landed_at",
         reason.alias("reason"),
-        F.try_variant_get(doc, "$.now", "double").alias("_now"),
+        F.try_variant_get(docs, "$[0].now", "double").alias("_now"),
         ac.alias("_ac"),
     )
     return classified.select(
