@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from skyloom.llm.shingles import text_buffer
 END_ID = 1
 #: Tokens that wait at most before they are placed.
 WAITING_TOKENS = 4_000_000
-#: Different words whose ids a task remembers.
+#: Different words whose ids a worker process remembers.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -76,6 +77,12 @@ class WordIds(dict):
         return ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words that this worker process has met; later tasks of the process go on with them."""
+    return WordIds(path)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, in a segment tree of counts."""
 
@@ -135,7 +142,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     a doc_id are packed each on its own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, openings = WordIds(tokenizer), OpenWindows(size)
+        words, openings = word_ids(tokenizer), OpenWindows(size)
         sequence, waiting, tokens = TaskContext.get().partitionId() << 36, [], 0
         rows: list[tuple] = []
 
