@@ -26,7 +26,7 @@ END_ID = 1
 #: Tokens that wait at most before they are placed.
 WAITING_TOKENS = 4_000_000
 #: Different words whose ids a worker process remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordIds(dict):
