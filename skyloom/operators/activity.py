@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyloom.functions.geo import EARTH_RADIUS_NM, great_circle_nm
+from skyloom.functions.geo import EARTH_RADIUS_NM, great_circle_nm, unit_vector
 from skyloom.operators import ordered
 
 KEY, TS = "acft_ID", "timestamp"
@@ -245,12 +245,44 @@ def loiter_segments(clean: DataFrame, min_turn: float = LOITER_TURN_DEG,
         KEY, "segment_no", "start_ts", "end_ts", "total_turn", "region")
 
 
-# -- pairs of aircraft ----------------------------------------------------------
+def segment_features(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
+    """Motion features of every flight segment.
+
+    ``distance_nm`` sums the legs between consecutive rows and
+    ``displacement_nm`` is the straight way from the first row to the last.
+    Turn, climb and acceleration leave out a segment's first row, whose
+    differences reach back into the segment before.  Sums over nothing are 0,
+    other features over nothing null.
+    """
+    legs = with_previous(clean.select(KEY, TS, "lat", "lon", "alt_baro", "heading_change_deg",
+                                      "computed_climb_rate_fpm", "acceleration_kts_per_s", "speed_mph",
+                                      "on_ground", "aircraft_type", "region"), ["lat", "lon"])
+    numbers = segment_buckets(clean, max_gap_ms).select(KEY, ordered.BUCKET, "segment_no", "_start", "_first")
+    seg = ordered.with_bucket(legs, TS, max_gap_ms, KEY).join(numbers, [KEY, ordered.BUCKET])
+    inner = ~(F.col("_start") & (F.col(TS) == F.col("_first")))
+    leg = great_circle_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
+    first = F.min_by(F.struct("lat", "lon", "aircraft_type", "region"), TS)
+    altitude = F.when(F.col("on_ground"), F.lit(0)).otherwise(F.col("alt_baro"))
+    feats = seg.groupBy(KEY, "segment_no").agg(
+        F.min(TS).alias("start_ts"), F.max(TS).alias("end_ts"), F.count(F.lit(1)).alias("n_obs"),
+        F.coalesce(F.sum(F.when(inner, leg)), F.lit(0.0)).alias("distance_nm"),
+        first.alias("_a"), F.max_by(F.struct("lat", "lon"), TS).alias("_z"),
+        F.coalesce(F.sum(F.when(inner, F.abs("heading_change_deg"))), F.lit(0.0)).alias("total_turn"),
+        F.max(F.when(inner, F.abs("computed_climb_rate_fpm"))).alias("max_climb"),
+        F.max(F.when(inner, F.abs("acceleration_kts_per_s"))).alias("max_acceleration"),
+        F.avg("speed_mph").alias("mean_speed"), F.stddev_samp("speed_mph").alias("speed_variability"),
+        F.min(altitude).cast("long").alias("min_alt"), F.avg(altitude).alias("mean_alt"),
+        F.max(altitude).cast("long").alias("max_alt"),
+        F.avg(F.coalesce("on_ground", F.lit(False)).cast("double")).alias("ground_share"))
+    duration = elapsed_ms(F.col("end_ts"), F.col("start_ts")) / F.lit(1000.0)
+    displacement = great_circle_nm(F.col("_a.lat"), F.col("_a.lon"), F.col("_z.lat"), F.col("_z.lon"))
+    return feats.select(
+        KEY, "segment_no", "start_ts", "end_ts", "n_obs", duration.alias("duration_s"), "distance_nm",
+        displacement.alias("displacement_nm"), "total_turn", "max_climb", "max_acceleration", "mean_speed",
+        "speed_variability", "min_alt", "mean_alt", "max_alt", "ground_share", "_a.aircraft_type", "_a.region")
 
-def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    phi, lmb = F.radians(lat), F.radians(lon)
-    return F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
 
+# -- pairs of aircraft ----------------------------------------------------------
 
 def formation_pairs(clean: DataFrame, max_nm: float = 5.0, max_alt_ft: float = 1000.0,
                     cell_factor: float = 4.0, radius_nm: float = EARTH_RADIUS_NM) -> DataFrame:
@@ -268,7 +300,7 @@ def formation_pairs(clean: DataFrame, max_nm: float = 5.0, max_alt_ft: float = 1
     airborne = (clean.where(~F.col("on_ground") & F.col("alt_baro").isNotNull())
                 .select(KEY, F.date_trunc("minute", TS).alias("minute"), "lat", "lon",
                         "alt_baro"))
-    x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     pts = airborne.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
     for axis in ("x", "y", "z"):
         pts = pts.withColumn(f"_c{axis}", F.floor(F.col(f"_{axis}") / F.lit(cell)).cast("long"))

@@ -1,18 +1,15 @@
-"""Behaviour analytics: shared-address track separation, flight profiles, anomaly scores.
+"""Behaviour analytics: flight profiles and anomaly scores.
 
-* **Track separation.**  Several aircraft can broadcast one placeholder
-  address at the same time.  Their reports are split first by what each
-  aircraft announces about itself (callsign and type code), then by position
-  continuity: within one announced identity, a report that would need more
-  than ``max_knots`` to reach from the previous one, or that follows a
-  silence, starts a new physical track.
 * **Flight profiles.**  Each flight segment (see
   :func:`skyloom.operators.activity.segment_rows`) is summarised by its
   motion features and labelled ``ground``, ``orbit``, ``low-level`` or
   ``transit`` by fixed, documented thresholds.
 * **Anomaly scores.**  Each observation's motion features are compared with
-  robust statistics (median and median absolute deviation) of its aircraft
-  class; the score is the largest robust z-score and names the feature.
+  the median of its aircraft class.  The deviation is measured in the class's
+  usual spread: the larger of what its median and its mean absolute deviation
+  say, so that a feature that hardly ever moves, or one with many moderate
+  outliers, is judged fairly.  The score is the largest such deviation and
+  names its feature.  Rates over very short gaps are noise and not scored.
 
 All per-class statistics are aggregates with map-side combining; the class
 table has one row per class, so joining it back is a broadcast of a bounded
@@ -21,14 +18,10 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.functions.geo import great_circle_nm
-from skyloom.operators import activity, ordered, tracks
-
-SEPARATION_KNOTS = 1200.0
-SEPARATION_GAP_MS = 1_800_000
+from skyloom.operators import activity
 
 # Flight-profile thresholds.
 GROUND_SHARE = 0.5          # at least half of the segment's reports on the ground
@@ -37,47 +30,13 @@ LOW_LEVEL_FT = 3000.0       # median airborne altitude below this
 
 ANOMALY_FEATURES = ("computed_climb_rate_fpm", "acceleration_kts_per_s", "heading_change_deg",
                     "speed_mph", "alt_baro")
-MAD_TO_SIGMA = 1.4826
+RATE_FEATURES = ("computed_climb_rate_fpm", "acceleration_kts_per_s")
+MIN_RATE_SECONDS = 10
+# Standard deviations of a normal distribution per median and per mean absolute deviation.
+MAD_TO_SIGMA, MEAN_DEVIATION_TO_SIGMA = 1.4826, 1.2533
 ANOMALY_THRESHOLD = 6.0
 
 
-def _identity(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(""))
-
-
-def separate_tracks(validated: DataFrame, max_knots: float = SEPARATION_KNOTS,
-                    max_gap_ms: int = SEPARATION_GAP_MS) -> DataFrame:
-    """Assign every distinct report of each address to a physical track.
-
-    Columns: ``acft_ID``, ``timestamp``, ``callsign``, ``type_code``, ``lat``,
-    ``lon``, ``alt_baro``, ``implied_knots`` (from the previous report of the
-    same announced identity), ``track_no`` (from 1 per identity) and
-    ``track_id`` (address, callsign, type and track number).
-    """
-    rows = (tracks.normalize_timestamp(validated)
-            .select("acft_ID", "timestamp", "callsign", "type_code", "lat", "lon", "alt_baro",
-                    *tracks.SURVIVOR_ORDER)
-            .withColumn("_callsign", _identity("callsign"))
-            .withColumn("_type", _identity("type_code")))
-    keys = ["acft_ID", "_callsign", "_type"]
-    prev = ordered.dedupe_with_previous(rows, keys, "timestamp", ["timestamp", "lat", "lon"],
-                                        tie_break=tracks.SURVIVOR_ORDER)
-    elapsed = activity.elapsed_ms(F.col("timestamp"), F.col("prev_timestamp"))
-    dist = great_circle_nm(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
-    knots = F.try_divide(dist, elapsed / F.lit(3_600_000.0))
-    start = (F.col("prev_timestamp").isNull() | (elapsed > max_gap_ms)
-             | F.coalesce(knots > F.lit(max_knots), F.lit(False)))
-    flagged = prev.select("*", knots.alias("implied_knots"),
-                          start.cast("long").alias("_start")).drop(
-        "prev_timestamp", "prev_lat", "prev_lon")
-    numbered = ordered.running_sum(flagged, keys, "timestamp", "_start", "track_no")
-    track_id = F.concat_ws("/", "acft_ID", F.coalesce("callsign", F.lit("-")),
-                           F.coalesce("type_code", F.lit("-")), F.col("track_no").cast("string"))
-    return numbered.select("acft_ID", "timestamp", "callsign", "type_code", "lat", "lon",
-                           "alt_baro", "implied_knots", F.col("track_no").cast("int").alias("track_no"),
-                           track_id.alias("track_id"))
-
-
 def segment_profiles(clean: DataFrame, max_gap_ms: int = activity.SEGMENT_GAP_MS) -> DataFrame:
     """Motion features per flight segment, and its behaviour label."""
     seg = activity.segment_rows(clean, max_gap_ms, columns=(
@@ -104,17 +63,24 @@ def segment_profiles(clean: DataFrame, max_gap_ms: int = activity.SEGMENT_GAP_MS
 
 def anomaly_scores(clean: DataFrame, features: tuple[str, ...] = ANOMALY_FEATURES,
                    threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Robust z-score of each observation against its aircraft class."""
+    """Robust z-score of each observation against its aircraft class.
+
+    A feature that is null, or has the same value in the whole class, is not scored.
+    """
+    steady = F.col("time_delta_s") >= MIN_RATE_SECONDS
+    clean = clean.select("acft_ID", "timestamp", "aircraft_type", "region", *[
+        (F.when(steady, F.col(f)) if f in RATE_FEATURES else F.col(f)).alias(f) for f in features])
     stats = [F.percentile_approx(f, 0.5, 10_000).alias(f"_med_{f}") for f in features]
     medians = clean.groupBy("aircraft_type").agg(*stats)
     with_med = clean.join(F.broadcast(medians), "aircraft_type", "left")
     deviations = with_med.select(
         "aircraft_type", *[F.abs(F.col(f) - F.col(f"_med_{f}")).alias(f"_dev_{f}") for f in features])
-    mads = deviations.groupBy("aircraft_type").agg(
-        *[F.percentile_approx(f"_dev_{f}", 0.5, 10_000).alias(f"_mad_{f}") for f in features])
-    scored = with_med.join(F.broadcast(mads), "aircraft_type", "left")
+    spreads = deviations.groupBy("aircraft_type").agg(
+        *[F.greatest(F.lit(MAD_TO_SIGMA) * F.percentile_approx(f"_dev_{f}", 0.5, 10_000),
+                     F.lit(MEAN_DEVIATION_TO_SIGMA) * F.avg(f"_dev_{f}")).alias(f"_sigma_{f}") for f in features])
+    scored = with_med.join(F.broadcast(spreads), "aircraft_type", "left")
     zs = [F.try_divide(F.abs(F.col(f) - F.col(f"_med_{f}")),
-                       F.lit(MAD_TO_SIGMA) * F.col(f"_mad_{f}")).alias(f) for f in features]
+                       F.col(f"_sigma_{f}")).alias(f) for f in features]
     per_feature = scored.select("acft_ID", "timestamp", "aircraft_type", "region",
                                 F.struct(*zs).alias("_z"))
     pairs = F.array(*[F.struct(F.coalesce(F.col(f"_z.{f}"), F.lit(-1.0)).alias("z"),

@@ -172,12 +172,17 @@ def global_sequence(df: DataFrame, key: str, ts: str, out: str = "seq",
                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add ``out``: 1-based position of each row in (key, ts) order over the whole table.
 
-    Rows of smaller keys are counted per key (one row per key) and summed in
-    key order; rows are never gathered into one task.
+    ``key`` is text.  Rows are counted per key, the keys' counts are summed in
+    order within groups of keys that begin alike, and only one count for each
+    beginning goes through a single task.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    in_order = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    key_offsets = per_key.select(key, F.coalesce(F.sum("_n").over(in_order), F.lit(0)).alias("_offset"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_head", F.substring(key, 1, 3))
+    before = (Window.unboundedPreceding, -1)
+    heads = per_key.groupBy("_head").agg(F.sum("_n").alias("_n")).select(
+        "_head", F.coalesce(F.sum("_n").over(Window.orderBy("_head").rowsBetween(*before)), F.lit(0)).alias("_smaller"))
+    within = Window.partitionBy("_head").orderBy(key).rowsBetween(*before)
+    key_offsets = per_key.join(heads, "_head").select(
+        key, (F.coalesce(F.sum("_n").over(within), F.lit(0)) + F.col("_smaller")).alias("_offset"))
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     numbered = running_sum(ones, key, ts, "_one", out, bucket_ms, key_offsets=key_offsets)
     return numbered.drop("_one", BUCKET)

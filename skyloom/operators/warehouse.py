@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyloom import schemas
+from skyloom.operators import enrich, ordered, tracks
 
 DATE = "event_date"
 FACT_KEY = ("aircraft_id", "timestamp")
@@ -142,11 +143,16 @@ class Warehouse:
          .write.mode("ignore").partitionBy(DATE).parquet(self.path("fact_aircraft_activity")))
 
     def import_tables(self, dim_aircraft: DataFrame, dim_location: DataFrame,
-                      facts: DataFrame) -> None:
-        """Write existing star-schema tables into this (new) warehouse."""
+                      facts: DataFrame | None = None) -> None:
+        """Write existing star-schema tables into this (new) warehouse; facts only where they are needed."""
         dim_aircraft.select(*schemas.names(schemas.DIM_AIRCRAFT)).write.mode("errorifexists") \
             .parquet(self.path("dim_aircraft"))
         dim_location.select("region").write.mode("errorifexists").parquet(self.path("dim_location"))
+        if facts is not None:
+            self.import_facts(facts)
+
+    def import_facts(self, facts: DataFrame) -> None:
+        """Write a whole fact table into this warehouse, which has none yet."""
         (facts.select(*FACT_COLUMNS).withColumn(DATE, F.to_date("timestamp"))
          .sortWithinPartitions(DATE, *FACT_KEY).write.mode("errorifexists").partitionBy(DATE)
          .parquet(self.path("fact_aircraft_activity")))
@@ -269,6 +275,26 @@ def fact_corrections(stored: DataFrame, rebuilt: DataFrame, rel_tol: float = 1e-
             .where(F.size("changed") > 0))
 
 
+def repaired_differences(facts: DataFrame) -> DataFrame:
+    """Facts with climb rate and acceleration recomputed from the stored altitudes and speeds.
+
+    Late loads put rows between stored ones, whose differences then refer to
+    the wrong predecessor.  Both rates compare a row with the aircraft's
+    previous one over whole elapsed seconds, and are null for a first row,
+    with a missing value or without a full second in between.  Rows without an
+    aircraft or a time have no predecessor.  Repairing twice changes nothing.
+    """
+    rows = ordered.previous_values(facts.select(*FACT_COLUMNS), "aircraft_id", "timestamp",
+                                   ["timestamp", "altitude", "speed"], k=2)
+    seconds = tracks.elapsed_seconds(F.col("timestamp"), F.col("prev1_timestamp"))
+    climb = F.try_divide(F.col("altitude") - F.col("prev1_altitude"), seconds / F.lit(60.0))
+    acceleration = F.try_divide((F.col("speed") - F.col("prev1_speed")) / F.lit(enrich.MPH_PER_KNOT), seconds)
+    repaired = rows.withColumns({"climb_rate": climb, "acceleration": acceleration}).select(*FACT_COLUMNS)
+    keyless = facts.where("aircraft_id IS NULL OR timestamp IS NULL").withColumns(
+        {"climb_rate": F.lit(None).cast("double"), "acceleration": F.lit(None).cast("double")})
+    return repaired.unionByName(keyless.select(*FACT_COLUMNS))
+
+
 def attribute_drift(dim_aircraft: DataFrame, clean: DataFrame) -> DataFrame:
     """Stored aircraft whose latest clean row reports another registration or type code."""
     latest = (clean.groupBy("acft_ID")

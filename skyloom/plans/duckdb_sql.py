@@ -651,3 +651,117 @@ SELECT acft_ID, callsign, registration, type_code, "desc", owner, category, lat,
     {_region_case('lat', 'lon')} AS region
 FROM inc_prev
 """
+
+SEGMENT_PROFILE_FEATURES_SQL = SNAPSHOT_CTES + _PAIRS + _SEGMENTS + f"""
+, rows AS (
+    SELECT s.acft_ID, segment_no, seg_start, s.ts_ms, s."timestamp", s.lat, s.lon, s.heading_change_deg,
+           CASE WHEN seg_start THEN NULL ELSE {_haversine('p_lat', 'p_lon', 's.lat', 's.lon')} END AS leg,
+           CASE WHEN c.on_ground THEN 0 ELSE c.alt_baro END AS alt, c.speed_mph, c.on_ground,
+           c.computed_climb_rate_fpm AS climb, c.acceleration_kts_per_s AS accel, c.aircraft_type, c.region
+    FROM segs s JOIN clean c ON s.acft_ID = c.acft_ID AND s.ts_ms = c.ts_ms
+), ends AS (
+    SELECT *, first_value(lat) OVER w AS lat1, first_value(lon) OVER w AS lon1,
+           last_value(lat) OVER w AS lat2, last_value(lon) OVER w AS lon2
+    FROM rows WINDOW w AS (PARTITION BY acft_ID, segment_no ORDER BY ts_ms
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT acft_ID, segment_no, min("timestamp") AS start_ts, max("timestamp") AS end_ts, count(*) AS n_obs,
+       (max(ts_ms) - min(ts_ms)) / 1000.0 AS duration_s, coalesce(sum(leg), 0.0) AS distance_nm,
+       {_haversine('any_value(lat1)', 'any_value(lon1)', 'any_value(lat2)', 'any_value(lon2)')} AS displacement_nm,
+       coalesce(sum(abs(heading_change_deg)) FILTER (WHERE NOT seg_start), 0.0) AS total_turn,
+       max(abs(climb)) FILTER (WHERE NOT seg_start) AS max_climb,
+       max(abs(accel)) FILTER (WHERE NOT seg_start) AS max_acceleration,
+       avg(speed_mph) AS mean_speed, stddev_samp(speed_mph) AS speed_variability,
+       CAST(min(alt) AS BIGINT) AS min_alt, avg(alt) AS mean_alt, CAST(max(alt) AS BIGINT) AS max_alt,
+       avg(CASE WHEN on_ground THEN 1.0 ELSE 0.0 END) AS ground_share,
+       arg_min(aircraft_type, ts_ms) AS aircraft_type, arg_min(region, ts_ms) AS region
+FROM ends GROUP BY acft_ID, segment_no
+"""
+
+TRACK_SEPARATION_SUMMARY_SQL = SNAPSHOT_CTES.replace("WITH", "WITH RECURSIVE", 1) + _PAIRS + f"""
+, suspects AS (
+    SELECT DISTINCT acft_ID FROM pairs
+    WHERE p_ts IS NOT NULL AND {_haversine('p_lat', 'p_lon', 'lat', 'lon')} / ((ts_ms - p_ts) / 3600000.0) > 1200
+), seen AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY acft_ID, t, lat, lon, kind) AS id
+    FROM (SELECT DISTINCT acft_ID, CAST(trunc("timestamp") AS BIGINT) AS t, lat, lon,
+                 upper(trim(type_code, {_spaces_sql()})) AS kind
+          FROM valid WHERE acft_ID IN (SELECT acft_ID FROM suspects))
+), parents AS MATERIALIZED (
+    SELECT b.id, a.id AS parent
+    FROM seen b JOIN seen a ON a.acft_ID = b.acft_ID AND a.kind IS NOT DISTINCT FROM b.kind
+                           AND a.t < b.t AND a.t >= b.t - 1800000
+    WHERE {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} / ((b.t - a.t) / 3600000.0) <= 1200
+    QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')},
+                               a.t DESC, a.lat, a.lon) = 1
+), walk AS (
+    SELECT id, id AS root FROM seen WHERE id NOT IN (SELECT id FROM parents)
+    UNION ALL
+    SELECT p.id, w.root FROM parents p JOIN walk w ON p.parent = w.id
+), daily AS (
+    SELECT acft_ID, CAST(epoch_ms(t) AS DATE) AS day, root, min(id) AS first_id, count(*) AS n_reports
+    FROM walk JOIN seen USING (id) GROUP BY ALL
+)
+SELECT d.acft_ID, day,
+       CAST(row_number() OVER (PARTITION BY d.acft_ID, day ORDER BY t, lat, lon, kind NULLS FIRST) AS INTEGER) AS track_no,
+       count(*) OVER (PARTITION BY d.acft_ID, day) AS n_tracks, n_reports,
+       n_reports / sum(n_reports) OVER (PARTITION BY d.acft_ID, day) AS share
+FROM daily d JOIN seen s ON s.id = d.first_id
+"""
+
+FEED_FIELD_DRIFT_SQL = SNAPSHOT_CTES + """
+, dated AS (
+    SELECT CAST(epoch_ms(CAST(trunc(snapshot_ms) AS BIGINT)) AS DATE) AS day, r FROM reports
+), totals AS (
+    SELECT day, count(*) AS n_all FROM dated GROUP BY day
+), entries AS (
+    SELECT day, e.key AS field, CASE WHEN e.type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+                                     WHEN e.type = 'VARCHAR' THEN 'string' ELSE lower(e.type) END AS json_type
+    FROM dated, json_each(r) e
+), counts AS (
+    SELECT day, field, json_type, count(*) AS n_reports FROM entries GROUP BY ALL
+)
+SELECT day, field, json_type, n_reports, n_reports / n_all AS share,
+       day = min(day) OVER (PARTITION BY field, json_type) AS is_new,
+       field IN ('hex', 'flight', 'r', 't', 'desc', 'ownOp', 'category', 'seen', 'seen_pos', 'lat', 'lon', 'rr_lat',
+                 'rr_lon', 'lastPosition', 'alt_baro', 'alt_geom', 'track', 'gs', 'baro_rate', 'geom_rate', 'squawk',
+                 'emergency') AS is_used
+FROM counts JOIN totals USING (day)
+"""
+
+REGIONAL_ACTIVITY_SURGES_SQL = SNAPSHOT_CTES + _LOADED + """
+, seen AS (
+    SELECT DISTINCT CAST("timestamp" AS DATE) AS d, f.region, aircraft_type, aircraft_id
+    FROM loaded_facts f JOIN loaded_dim USING (aircraft_id)
+), counts AS (
+    SELECT d, region, aircraft_type, count(*) AS n FROM seen GROUP BY ALL
+), days AS (
+    SELECT CAST(unnest(generate_series(DATE '2026-03-02', DATE '2026-03-08', INTERVAL 1 DAY)) AS DATE) AS day
+), groups AS (
+    SELECT DISTINCT day, region, aircraft_type FROM days JOIN counts ON d BETWEEN day - 28 AND day
+), filled AS (
+    SELECT day, g.region, g.aircraft_type, back, coalesce(n, 0) AS n
+    FROM groups g CROSS JOIN range(0, 29) b(back)
+    LEFT JOIN counts c ON c.d = g.day - CAST(back AS INTEGER) AND c.region = g.region AND c.aircraft_type = g.aircraft_type
+), stats AS (
+    SELECT day, region, aircraft_type, CAST(sum(n) FILTER (WHERE back = 0) AS BIGINT) AS n_aircraft,
+           avg(n) FILTER (WHERE back > 0) AS baseline_mean, stddev_samp(n) FILTER (WHERE back > 0) AS baseline_sd
+    FROM filled GROUP BY ALL
+)
+SELECT *, CASE WHEN baseline_sd > 0 THEN (n_aircraft - baseline_mean) / baseline_sd END AS score FROM stats
+"""
+
+REPAIR_STORED_DIFFERENCES_SQL = f"""
+WITH rows AS (
+    SELECT aircraft_id, region, {_utc('"timestamp"')} AS "timestamp", lat, lon, altitude, speed, heading_change, on_ground
+    FROM fact_aircraft_activity
+), prev AS (
+    SELECT *, lag(altitude) OVER w AS p_alt, lag(speed) OVER w AS p_speed,
+           (epoch_ms("timestamp") - epoch_ms(lag("timestamp") OVER w)) // 1000 AS s
+    FROM rows WINDOW w AS (PARTITION BY aircraft_id ORDER BY "timestamp")
+)
+SELECT aircraft_id, region, "timestamp", lat, lon, altitude, speed,
+       CASE WHEN s > 0 THEN (altitude - p_alt) / (s / 60.0) END AS climb_rate,
+       CASE WHEN s > 0 THEN (speed - p_speed) / 1.15078 / s END AS acceleration, heading_change, on_ground
+FROM prev
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators import activity, normalize, reports, tracks, warehouse
+from skyloom.operators import activity, normalize, physical_tracks, reports, tracks, warehouse
 from skyloom.operators.warehouse import Warehouse
 from skyloom.plans import refresh, stages
 from skyloom.session import configure, new_run_folder
@@ -24,6 +24,7 @@ from skyloom.sources.runs import write_run
 AS_OF_MS = 1773014400000
 # Start of the snapshot week, from which facts are rebuilt.
 REBUILD_START = "2026-03-02 00:00:00"
+SNAPSHOT_WEEK = ("2026-03-02", "2026-03-08")
 
 
 # -- shared plumbing ---------------------------------------------------------------
@@ -52,12 +53,12 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.landed_reports(landing(spark, tables_dir))
 
 
-def _stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A new warehouse holding a copy of the stored star schema."""
+def _stored_warehouse(spark: SparkSession, tables_dir: str, with_facts: bool = True) -> Warehouse:
+    """A new warehouse holding a copy of the stored star schema, or of its dimensions only."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     wh.import_tables(table(spark, tables_dir, "dim_aircraft"),
                      table(spark, tables_dir, "dim_location"),
-                     table(spark, tables_dir, "fact_aircraft_activity"))
+                     table(spark, tables_dir, "fact_aircraft_activity") if with_facts else None)
     return wh
 
 
@@ -163,6 +164,11 @@ def file_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("late", F.col("latency_ms") > F.lit(activity.LATE_FILE_MS)))
 
 
+def feed_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields, with which JSON types, the feed's reports carried each day."""
+    return snapshots.field_drift(landing(spark, tables_dir))
+
+
 def normalize_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted reports' event times as UTC instants and whole epoch milliseconds."""
     _, run = _validated_run(spark, tables_dir)
@@ -345,9 +351,21 @@ def ml_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def placeholder_track_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accepted report assigned to a physical track within its (possibly shared) address."""
-    from skyloom.operators import behaviour
     _, run = _validated_run(spark, tables_dir)
-    return behaviour.separate_tracks(stages.validated_of(spark, run))
+    return physical_tracks.separate_tracks(stages.validated_of(spark, run))
+
+
+def track_separation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many aircraft stand behind each suspected shared address per day, and each one's share of reports."""
+    lake, run = _validated_run(spark, tables_dir)
+    clean = stages.clean_of(spark, stages.run_transform(spark, lake))
+    suspects = activity.shared_address_suspects(clean).select("acft_ID")
+    return physical_tracks.track_shares(stages.validated_of(spark, run).join(suspects, "acft_ID", "left_semi"))
+
+
+def segment_profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Motion features of every flight segment, from which flight profiles are told apart."""
+    return activity.segment_features(_clean(spark, tables_dir))
 
 
 def flight_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,14 +416,14 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_dim_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
-    wh = _stored_warehouse(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir, with_facts=False)
     wh.load_dimensions(clean)
     return wh.dim_aircraft()
 
 
 def load_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
-    wh = _stored_warehouse(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir, with_facts=False)
     wh.load_dimensions(clean)
     return wh.dim_location()
 
@@ -425,6 +443,21 @@ def rebuild_snapshot_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.facts()
 
 
+def repair_stored_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact table, rewritten with climb rates and accelerations that fit its present rows."""
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh.import_facts(warehouse.repaired_differences(table(spark, tables_dir, "fact_aircraft_activity")))
+    return wh.facts()
+
+
+def regional_activity_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where aircraft classes were unusually active or absent in the snapshot week."""
+    clean = _clean(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir)
+    wh.load(clean)
+    return reports.activity_surges(wh.facts(), wh.dim_aircraft(), *SNAPSHOT_WEEK)
+
+
 def late_fact_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     return warehouse.fact_corrections(table(spark, tables_dir, "fact_aircraft_activity"),

@@ -12,7 +12,7 @@ text be read as a number, both of which validation depends on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyloom.plans.sizing import broadcast_if_small
@@ -197,3 +197,33 @@ def snapshot_counts(read: DataFrame) -> DataFrame:
         F.size("ac").alias("n_aircraft"),
         F.size(F.array_distinct(F.array_compact(hexes))).alias("n_distinct_hex"),
     )
+
+
+#: Report fields that validation reads.
+USED_FIELDS = ("hex", "flight", "r", "t", "desc", "ownOp", "category", "seen", "seen_pos", "lat", "lon", "rr_lat", "rr_lon",
+               "lastPosition", "alt_baro", "alt_geom", "track", "gs", "baro_rate", "geom_rate", "squawk", "emergency")
+
+
+def field_drift(landing: DataFrame) -> DataFrame:
+    """Per UTC day of the snapshot: the fields of its reports, with their JSON types.
+
+    ``share`` is the share of the day's reports that have the field with that
+    type, ``is_new`` tells that no earlier day had it, and ``is_used`` that
+    validation reads the field.  Snapshots dated outside the years 1 to 9999
+    are left out.
+    """
+    ms = F.col("snapshot_ms").try_cast("long")
+    dated = landed_reports(landing).where(ms.between(-62_135_596_800_000, 253_402_300_799_999))
+    entries = F.map_entries(F.try_variant_get("report", "$", "map<string,variant>"))
+    kind = F.schema_of_variant(F.col("_e.value"))
+    named = (F.when(F.col("_e.value").isNull() | (kind == "VOID"), "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
+             .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number"))
+    # Each report also gives one entry without a field, so the day's reports are counted in the same pass.
+    all_entries = F.concat(F.coalesce(entries, F.array()), F.array(F.lit(None)))
+    counts = (dated.select(F.to_date(F.timestamp_millis(ms)).alias("day"), F.explode(all_entries).alias("_e"))
+              .groupBy("day", F.col("_e.key").alias("field"), F.when(F.col("_e").isNotNull(), named).alias("json_type"))
+              .agg(F.count(F.lit(1)).alias("n_reports")))
+    reports = F.max(F.when(F.col("field").isNull(), F.col("n_reports"))).over(Window.partitionBy("day"))
+    first_day = F.min("day").over(Window.partitionBy("field", "json_type"))
+    return counts.withColumns({"share": F.col("n_reports") / reports, "is_new": F.col("day") == first_day}).where("field IS NOT NULL").select(
+        "day", "field", "json_type", "n_reports", "share", "is_new", F.col("field").isin(*USED_FIELDS).alias("is_used"))

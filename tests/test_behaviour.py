@@ -1,11 +1,11 @@
-"""Track separation, flight profiles and anomaly scores on made-up reports."""
+"""Physical tracks, flight profiles and anomaly scores on made-up reports."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from skyloom import schemas
-from skyloom.operators import behaviour
+from skyloom.operators import behaviour, physical_tracks
 from tests.test_activity import BASE, _clean
 
 
@@ -32,16 +32,16 @@ def test_shared_address_splits_into_tracks(spark):
         rows.append(("adfff8", i * 60 + 2, "IRON2", "F16", 30.0, 30.0 + i * 0.1))
     rows.append(("ae0001", 0, "A1", "C17", 10.0, 10.0))
     rows.append(("ae0001", 7200, "A1", "C17", 10.1, 10.0))
-    got = behaviour.separate_tracks(_validated(spark, rows)).collect()
+    got = physical_tracks.separate_tracks(_validated(spark, rows)).collect()
     by_id = {}
     for r in got:
         by_id.setdefault(r.track_id, []).append(r)
-    iron = [k for k in by_id if "/IRON2/" in k]
-    assert len(iron) == 1 and len(by_id[iron[0]]) == 10
-    # The two RAVEN1 aircraft alternate, so every RAVEN1 report jumps.
-    raven = [k for k in by_id if "/RAVEN1/" in k]
-    assert len(raven) == 20
+    shared = [(r[0].type_code, len(r), {x.lon for x in r}) for r in by_id.values() if r[0].acft_ID == "adfff8"]
+    assert sorted((kind, n) for kind, n, _ in shared) == [("C17", 10), ("C17", 10), ("F16", 10)]
+    # The two that alternate are told apart by where they fly.
+    assert sorted(max(lons) for kind, _, lons in shared if kind == "C17" and len(lons) == 1) == [-75.0, 10.0]
     assert sorted(r.track_no for r in got if r.acft_ID == "ae0001") == [1, 2]
+    assert len(got) == len(rows)
 
 
 def test_profiles_and_anomalies(spark):

@@ -68,6 +68,11 @@ CASES = {
     "stream_clean_tracks": sql.CLEAN_TRACKS_SQL,
     "stream_emergency_alerts": sql.EMERGENCY_SQUAWK_EVENTS_SQL,
     "incremental_track_append": sql.INCREMENTAL_TRACK_APPEND_SQL,
+    "segment_profile_features": sql.SEGMENT_PROFILE_FEATURES_SQL,
+    "track_separation_summary": sql.TRACK_SEPARATION_SUMMARY_SQL,
+    "feed_field_drift": sql.FEED_FIELD_DRIFT_SQL,
+    "regional_activity_surges": sql.REGIONAL_ACTIVITY_SURGES_SQL,
+    "repair_stored_differences": sql.REPAIR_STORED_DIFFERENCES_SQL,
 }
 
 ORDERED = {"sort_tracks"}
