@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skyloom import schemas
 from skyloom.operators import activity, tracks
+from skyloom.operators.enrich import assign_region
 from skyloom.operators.track_store import TrackStore
-from skyloom.plans import queries as q
+from skyloom.plans import duckdb_sql as sql, queries as q
 from skyloom.plans import stages
 from skyloom.streaming import jobs
-from tests.compare import data_dir
+from tests.compare import assert_same_rows, data_dir
 
 AS_OF = q.AS_OF_MS
 
@@ -104,3 +105,33 @@ def test_incremental_append_keeps_stored_rows(spark, tmp_path):
     before = final.count()
     store.append(tracks.normalize_timestamp(first))
     assert store.clean().count() == before, "rerunning a batch adds nothing"
+
+
+def _located(spark, folder):
+    """All valid reports of a folder with event instants and regions."""
+    return assign_region(tracks.normalize_timestamp(q.validate_snapshots(spark, folder)))
+
+
+def test_hourly_active_aircraft_equals_exact_counts_of_closed_hours(spark):
+    folder = data_dir("sf0.01")
+    exact = {(r.hour, r.region): r.n for r in _located(spark, folder).groupBy(
+        F.date_trunc("hour", "timestamp").alias("hour"), "region").agg(F.count_distinct("acft_ID").alias("n")).collect()}
+    got = {(r.hour, r.region): r.n_aircraft for r in q.stream_hourly_active_aircraft(spark, folder).collect()}
+    assert got and got.items() <= exact.items()
+    closed = max(hour for hour, _ in got)
+    assert {key for key in exact if key[0] < closed} <= got.keys()
+
+
+def test_windowed_region_counts_count_repeats_once(spark):
+    folder = data_dir("sf0.01")
+    exact = {(r.w.start, r.region): r.n for r in _located(spark, folder).dropDuplicates(["acft_ID", "timestamp"]).groupBy(
+        F.window("timestamp", "10 minutes").alias("w"), "region").agg(F.count("*").alias("n")).collect()}
+    got = {(r.window_start, r.region): r.n_obs for r in q.stream_windowed_region_counts(spark, folder).collect()}
+    assert got and got.keys() <= exact.keys()
+    # Repeats of an observation may lie in different regions, and either may stay.
+    assert sum(got[key] == exact[key] for key in got) >= 0.99 * len(got)
+
+
+def test_continuous_load_gives_the_facts_of_one_load(spark):
+    folder = data_dir("sf0.01")
+    assert_same_rows(q.continuous_warehouse_load(spark, folder), sql.LOAD_STAR_SCHEMA_SQL, folder)
