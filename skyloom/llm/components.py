@@ -25,8 +25,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has either one edge down and none up, or only edges up: stars around smallest nodes."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("down")))
+    return not ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("n")).where("down > 0 AND n > 1").count()
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -35,12 +37,8 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     The root is the smallest node that can be reached.  Loops and repeated or
     reversed links are harmless; null ends are ignored.  No links give no rows.
     """
-    edges = scratch.keep(links.where("a != b").select("a", "b").distinct(), "links")
-    state = _state(edges)
-    while state[0]:
+    edges = scratch.keep(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _settled(edges):
         edges = scratch.keep(_small_star(_large_star(edges)), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

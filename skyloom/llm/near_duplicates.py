@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .join(met.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "sets")
 
     links = scratch.keep(_confirmed(stars, sets, percent), "star-links")
-    first = components(links, scratch)
+    first = scratch.keep(components(links, scratch), "star-groups")
     placed = members.select("digest", "band").join(first.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", "band", F.coalesce("root", "digest").alias("root"))
     cells = _cells(scratch.keep(placed, "placed")).join(sketches, "digest")
@@ -228,7 +228,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         cells.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
         .mapInArrow(_close_pairs(least), "a binary, b binary")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    groups = components(links.unionByName(_confirmed(pairs, sets, percent)), scratch)
+    # Stars of the first groups stand for their links, so only what the new pairs join is left to settle.
+    groups = components(first.toDF("a", "b").unionByName(_confirmed(pairs, sets, percent)), scratch)
 
     smallest = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("smallest"))
     placed = smallest.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select(
