@@ -6,10 +6,10 @@ Two ways to add data:
   is already stored are dropped; a new row's differences are taken against
   the latest earlier row of its aircraft among stored and new rows.  A late
   row therefore leaves its stored successor as it was.
-* :meth:`TrackStore.rebuild_from_day` -- every day from a given day on is
-  recomputed from the accumulated validated reports, so late rows take their
-  place in each track and their successors are corrected.  Only those day
-  partitions are rewritten.
+* :meth:`TrackStore.rebuild_days` -- given days are recomputed from the
+  accumulated validated reports, so late rows take their place in each track.
+  :meth:`TrackStore.affected_days` names the days to rebuild for new reports:
+  their own and those of their successors.  No other day is rewritten.
 
 Both need the row that precedes a day for every aircraft, however far back.
 A small ``tails`` table keeps, per day and aircraft, the day's last row; the
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,15 +147,34 @@ class TrackStore:
             self._write_tails(self._staged(candidates, "tails"))
         return n
 
-    def rebuild_from_day(self, validated_normalized: DataFrame, day) -> None:
-        """Recompute every day from ``day`` on from all validated reports given.
+    def affected_days(self, normalized: DataFrame) -> list:
+        """The event days of new observations and of the rows that follow them in their tracks."""
+        new = _with_day(normalized).select("acft_ID", DAY, F.lit(True).alias("_new"))
+        first = new.agg(F.min(DAY)).first()[0]
+        if first is None:
+            return []
+        stored = self._tails().where(F.col(DAY) > F.lit(first)).select("acft_ID", DAY, F.lit(False).alias("_new"))
+        following = F.lead(DAY).over(Window.partitionBy("acft_ID").orderBy(DAY))
+        seen = new.unionByName(stored).groupBy("acft_ID", DAY).agg(F.max("_new").alias("_new"))
+        days = seen.withColumn("_next", following).where("_new").select(F.explode(F.array(DAY, "_next")).alias(DAY))
+        return sorted(r[DAY] for r in days.where(F.col(DAY).isNotNull()).distinct().collect())
+
+    def _lookback_of(self, days: list) -> DataFrame:
+        """Per aircraft, its last stored row before each of ``days``, without rows of those days, as context rows."""
+        following = F.array_min(F.filter(F.lit(days), lambda d: d > F.col(DAY)))
+        tails = self._tails().where((F.col(DAY) < F.lit(days[-1])) & ~F.col(DAY).isin(days))
+        last = F.max_by(F.struct(*TAIL_COLUMNS[1:]), "timestamp")
+        return (tails.groupBy("acft_ID", following.alias("_day")).agg(last.alias("_t"))
+                .select("acft_ID", *[F.col(f"_t.{c}").alias(c) for c in TAIL_COLUMNS[1:]]))
+
+    def rebuild_days(self, validated_normalized: DataFrame, days: list) -> None:
+        """Recompute the given event days, in ascending order, from all validated reports of those days.
 
-        ``validated_normalized`` must hold every validated report of those
-        days (earlier days may be included; they are ignored).
+        Reports of other days may be included; they are ignored.
         """
-        rows = (_with_day(validated_normalized).where(F.col(DAY) >= F.lit(day)).drop(DAY)
+        rows = (_with_day(validated_normalized).where(F.col(DAY).isin(days)).drop(DAY)
                 .withColumn(CONTEXT, F.lit(False)))
-        context = self.lookback_before(day).withColumn(CONTEXT, F.lit(True))
+        context = self._lookback_of(days).withColumn(CONTEXT, F.lit(True))
         rebuilt = self._staged(self._derive(rows.unionByName(context, allowMissingColumns=True)),
                                "rebuild")
         self._overwrite_days(rebuilt, self.clean_path)

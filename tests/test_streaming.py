@@ -85,6 +85,35 @@ def test_stream_archive_and_alerts(spark, landed, tmp_path):
     assert _same(got.select("acft_ID", "timestamp"), batch.select("acft_ID", "timestamp"))
 
 
+def test_a_late_report_rewrites_its_own_day_and_that_of_its_successor(spark, tmp_path):
+    day_ms = 86_400_000
+
+    def reports(*seen):
+        rows = [{"acft_ID": acft, "timestamp": float(AS_OF - (10 - day) * day_ms), "alt_baro": 100 * day, "gs": 200.0, "snapshot_ms": float(AS_OF),
+                 "source_file": "aircraft_1.json", "report_pos": day} for acft, day in seen]
+        return tracks.normalize_timestamp(spark.createDataFrame([tuple(r.get(f.name) for f in schemas.VALIDATED) for r in rows], schemas.VALIDATED))
+
+    def files():
+        folder = tmp_path / "tracks" / "clean"
+        return {d.name: sorted(f.name for f in d.glob("*.parquet")) for d in folder.glob("event_day=*")}
+
+    store = TrackStore(spark, str(tmp_path / "tracks"))
+    first = [("a00001", 0), ("a00001", 1), ("a00001", 5), ("b00001", 3), ("b00001", 6)]
+    store.rebuild_days(reports(*first), store.affected_days(reports(*first)))
+    before = files()
+    assert len(before) == 5
+    late = reports(("a00001", 2))
+    days = store.affected_days(late)
+    store.rebuild_days(reports(*first, ("a00001", 2)), days)
+    after = files()
+    assert {name for name in after if after[name] != before.get(name)} == {f"event_day={day}" for day in days} and len(days) == 2
+    gaps = {(r.acft_ID, r.alt_baro): r.time_delta_s for r in store.clean().collect()}
+    day = 86_400.0
+    assert gaps == {("a00001", 0): None, ("a00001", 100): day, ("a00001", 200): day, ("a00001", 500): 3 * day,
+                    ("b00001", 300): None, ("b00001", 600): 3 * day}
+    assert store.affected_days(reports()) == []
+
+
 def test_incremental_append_keeps_stored_rows(spark, tmp_path):
     folder = data_dir("sf0.01")
     lake, run = q._validated_run(spark, folder)
