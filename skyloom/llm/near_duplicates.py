@@ -5,9 +5,9 @@
    in fewer than one case in a million.
 2. An odd sketch says which candidates are worth confirming: one MinHash
    sample from each of 1,024 hash ranges flips one bit of a 2,048-bit parity
-   map, and the population count of two maps' XOR estimates the similarity
-   within about 0.013, closer for short texts.  Pairs estimated more than five
-   times that below the threshold are left out.
+   map, and the population count of two maps' XOR estimates the similarity.
+   Pairs estimated more than five standard deviations below the threshold are
+   left out; the deviation is computed for the sizes of the two sets.
 3. The full shingle sets of the remaining pairs decide.
 
 Groups of copies never meet as all their pairs.  Equal sets are one node.  Each
@@ -33,8 +33,8 @@ from skyloom.llm.storage import Scratch, join_by_size, sorted_groups
 WIDTH = 5
 BANDS, ROWS = 32, 6
 SAMPLES, SKETCH_BITS = 1024, 2048
-#: How far below the threshold a sketch's estimate may lie for the pair to be confirmed, for very long and very short sets.
-MARGIN, LEAST_MARGIN = 0.07, 0.02
+#: A pair is confirmed unless its sketches differ by so many standard deviations more than expected at the threshold.
+DEVIATIONS = 5
 #: Rows on either side of a cell, in which the remaining members of a bucket are compared.
 CELL = 128
 
@@ -100,19 +100,32 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _most_odd_bits(a, b, least: float, exp):
     """How many bits the sketches of sets of ``a`` and ``b`` shingles may differ in at the ``least`` similarity.
 
-    The expected number of differing samples follows from how many hash ranges
-    hold no shingle of either set, and gives the expected parity differences.
-    Short sets fill few ranges with more than one shingle, so their estimate is
-    nearly exact and needs little margin.  Works on arrays and on columns.
+    That is the expected number and DEVIATIONS standard deviations, with the
+    addition of Bernstein's inequality for short sets, where few bits vary and
+    their number is skewed.  What varies
+    is how many samples differ, as shingles that share a hash range hide each
+    other, and how many of those samples meet in one bit.  The shingles in a
+    range are taken as Poisson distributed; as the sets' sizes are known, the
+    part of the variance that follows from the sizes is taken off again.  Works
+    on arrays and on columns.
     """
-    def at(similarity):
-        without_a, without_b = exp(-1.0 * a / SAMPLES), exp(-1.0 * b / SAMPLES)
-        without_both = exp(-1.0 * (a + b) / (SAMPLES * (1 + similarity)))
-        differing = SAMPLES * (2 - without_a - without_b - 2 * similarity * (1 - without_both))
-        return SKETCH_BITS / 2 * (1 - exp(-2.0 * differing / SKETCH_BITS))
-
-    crowded = 1 - exp(-1.0 * (a + b) / (2 * SAMPLES))
-    return at(least - LEAST_MARGIN) * (1 - crowded) + at(least - MARGIN) * crowded
+    both = 1.0 * (a + b) / (SAMPLES * (1 + least))  # shingles in a range: of either set, of both, of one only
+    in_a, in_b = 1.0 * a / SAMPLES, 1.0 * b / SAMPLES
+    common, only_a, only_b = least * both, both - in_b, both - in_a
+    no_a, no_b, none = exp(-in_a), exp(-in_b), exp(-both)
+    one, two = no_a + no_b - 2 * none, 1 - no_a - no_b + none - least * (1 - none)
+    mean = one + 2 * two
+    # How the mean changes with the number of shingles of each kind.
+    more_only = 2 * least * ((1 - none) / both - none)
+    by_a, by_b = no_a + more_only, no_b + more_only
+    by_common = no_a + no_b + more_only - 2 * (1 - none) / both
+    spread = one + 4 * two - mean * mean - common * by_common * by_common - only_a * by_a * by_a - only_b * by_b * by_b
+
+    differing = SAMPLES * mean
+    alone = exp(-2.0 * differing / SKETCH_BITS)
+    meeting = (SKETCH_BITS * (1 - alone * alone) - 4 * differing * alone * alone) / 4
+    variance = meeting + SAMPLES * spread * alone * alone
+    return SKETCH_BITS / 2 * (1 - alone) + DEVIATIONS * (variance + 1e-6) ** 0.5 + DEVIATIONS**2 / 6
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
