@@ -1,16 +1,17 @@
 """Licence notices and texts in documents, by sentence identifiers and ordered rules.
 
-A text is cut into sentences, and each is normalised to its lower-case words.
-Sentences that are known from licences become identifiers.  The identifiers, in
-text order, are matched against ordered rules: a rule is a licence and the
-identifiers that state it, and at each place the first rule that fits wins.
-Sentences broken over several lines are put together again.
+Notices and sentences that are known from licences are recognised by their words,
+wherever they stand in a sentence and whatever case, punctuation, line breaks or
+comment marks lie between the words.  Each becomes an identifier.  The
+identifiers, in text order, are matched against ordered rules: a rule is a
+licence and the identifiers that state it, and at each place the first rule that
+fits wins.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -34,9 +35,10 @@ NAMES = {
     "CC-BY-ND-4.0": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0 international license"],
     "CC-BY-NC-SA-4.0": ["cc by nc sa 4 0", "creative commons attribution noncommercial sharealike 4 0 international license"],
 }
-#: What notices say before a licence's name, normalised.
-_SUBJECTS = ["", "this work is ", "this file is ", "this software is ", "this program is ", "this project is ", "this document is ", "this article is "]
-_VERBS = ["licensed", "released", "distributed", "published", "available", "made available"]
+#: Licences of which notices may also allow any later version.
+OR_LATER = ["GPL-3.0", "GPL-2.0", "LGPL-3.0", "AGPL-3.0"]
+_GNU_TERMS = ("free software you can redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation "
+              "either version {} of the license or at your option any later version")
 
 #: Sentences of licence texts, normalised.
 SENTENCES = {
@@ -49,8 +51,11 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-use": "you may not use this file except in compliance with the license",
-    "gpl3-terms": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-terms": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl3-terms": _GNU_TERMS.format("general public license", 3),
+    "gpl2-terms": _GNU_TERMS.format("general public license", 2),
+    "lgpl3-terms": _GNU_TERMS.format("lesser general public license", 3),
+    "agpl3-terms": _GNU_TERMS.format("affero general public license", 3),
+    "cc0-waiver": "waived all copyright and related or neighboring rights",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
@@ -66,42 +71,67 @@ RULES = [
     ("ISC", ("isc-grant",)),
     ("GPL-3.0-or-later", ("gpl3-terms",)),
     ("GPL-2.0-or-later", ("gpl2-terms",)),
+    ("LGPL-3.0-or-later", ("lgpl3-terms",)),
+    ("AGPL-3.0-or-later", ("agpl3-terms",)),
+    ("CC0-1.0", ("cc0-waiver",)),
     ("MPL-2.0", ("mpl-terms",)),
     ("Unlicense", ("unlicense",)),
-    *((licence, (f"notice:{licence}",)) for licence in NAMES),
+    *((licence, (f"notice:{licence}",)) for licence in [*NAMES, *(f"{licence}-or-later" for licence in OR_LATER)]),
     ("all-rights-reserved", ("reserved",)),
 ]
 
-_IDENTIFIERS = {text: name for name, text in SENTENCES.items()} | {
-    f"{subject}{verb} under {article}{name}": f"notice:{licence}"
-    for licence, names in NAMES.items() for name in names for article in ("", "the ", "a ") for verb in _VERBS for subject in _SUBJECTS} | {
-    f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', licence.lower())}": f"notice:{licence}" for licence in NAMES}
-_BEGINNINGS = {text[:end] for text in _IDENTIFIERS for end in (m.start() for m in re.finditer(" ", text))}
-#: Every known sentence has one of these words, so other texts need not be cut up.
-_TELLING = r"(?i)under|licen[cs]e|granted|permi|notice|reserved|redistribut|warrant|endorse|unencumbered"
-_SENTENCE = re.compile(r"[^\n]*?(?:[.;:!?](?=\s|\Z)|\n|\Z)")
 _OTHER = re.compile(r"[^a-z0-9]+")
-_LIST_MARK = re.compile(r"^(?:\d|[a-z]) (?=redistrib|neither)")
+_SENTENCES = {text: name for name, text in SENTENCES.items()}
+_NAMED = {name: licence for licence, names in NAMES.items() for name in [*names, _OTHER.sub(" ", licence.lower())]}
+#: Identifiers that are also names of other things, as in "published under the MIT Press imprint"; they count in SPDX tags only.
+_BARE = {"mit", "isc"}
+#: Every known phrase has one of these words, so other texts need not be searched.
+_TELLING = r"(?i)under|licen[cs]e|granted|permi|notice|reserved|redistribut|warrant|endorse|unencumbered|waived"
+
+
+def _phrases(texts: Iterable[str]) -> str:
+    """A pattern for any of some normalised texts, the longest first."""
+    return "(?:" + "|".join(_words(text) for text in sorted(texts, key=len, reverse=True)) + ")"
+
+
+def _words(text: str) -> str:
+    return text.replace(" ", r"[\W_]++")
+
+
+_NAME = (rf"(?P<name>{_phrases(_NAMED)})(?:\.0)?+(?![^\W_]|\.\d)"
+         rf"(?P<later>{_words(' or ')}(?:{_words('at your option ')})?(?:{_words('any ')})?(?:later|newer)(?:{_words(' version')})?(?!\w))?")
+_SUBJECT = rf"(?:{_words('this ')}(?:work|file|software|program|library|project|document|article){_words(' is ')})?"
+_NOTICE = (rf"(?:(?:made{_words(' ')})?(?:licensed|released|distributed|published|available){_words(' under ')}(?:{_words('the terms of ')})?"
+           rf"(?:{_words('either ')}(?:{_words('of ')})?|{_words('both ')})?(?:{_words('the ')}|{_words('a ')})?|(?P<spdx>{_words('spdx license identifier ')}))")
+_STOP = re.compile(r"[.;:!?](?=\s|\Z)")
+_KNOWN = re.compile(rf"(?<![^\W_]){_SUBJECT}(?:{_NOTICE}{_NAME}|(?P<sentence>{_phrases(_SENTENCES)})(?![^\W_]))")
+#: A further licence in the same notice.
+_ALSO = re.compile(rf"[\W_]++(?:and|or)[\W_]++(?:{_words('the ')}|{_words('a ')})?(?P<first>){_NAME}")
 
 
 def identifiers(text: str) -> list[tuple[str, int, int]]:
-    """The known sentences of a text in order: identifier, start and end in characters."""
-    found, joined, begin = [], "", 0
-    for sentence in _SENTENCE.finditer(text):
-        words = _OTHER.sub(" ", sentence.group().lower()).strip()
-        if not words:
-            continue
-        words = _LIST_MARK.sub("", words)
-        together = f"{joined} {words}" if joined else words
-        if joined and together not in _IDENTIFIERS and together not in _BEGINNINGS:
-            together, joined = words, ""
-        if not joined:
-            begin = sentence.start() + len(sentence.group()) - len(sentence.group().lstrip())
-        if together in _IDENTIFIERS:
-            found.append((_IDENTIFIERS[together], begin, sentence.end() - (sentence.group()[-1:] == "\n")))
-            joined = ""
-        else:
-            joined = together if together in _BEGINNINGS else ""
+    """The known phrases of a text in order: identifier, start and end in characters."""
+    lowered = text.lower()
+    if len(lowered) != len(text):  # a few capitals become two characters
+        lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    found = []
+    for known in _KNOWN.finditer(lowered):
+        start, tagged = known.start(), known["spdx"]
+        while known:
+            end = known.end()
+            stop = _STOP.match(lowered, end)
+            groups = known.groupdict()
+            if groups.get("sentence"):
+                name = _SENTENCES[_OTHER.sub(" ", groups["sentence"])]
+            else:
+                words = _OTHER.sub(" ", groups["name"])
+                if words in _BARE and not tagged:
+                    break
+                licence = _NAMED[words]
+                name = f"notice:{licence}" + ("-or-later" if groups["later"] and licence in OR_LATER else "")
+            found.append((name, start, stop.end() if stop else end))
+            known = None if groups.get("sentence") else _ALSO.match(lowered, end)
+            start = known.start("first") if known else end
     return found
 
 
