@@ -81,16 +81,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch = Scratch(spark, "archive")
     folder = f"{scratch.folder}/warc"
     write_archive(table(spark, tables_dir, "pages"), folder)
-    number = lambda name: F.nullif(F.substring_index(name, ":", -1), F.lit("")).cast("long")
     records = scratch.keep(read_archive(spark, folder).select(
-        number("record_id").alias("page_id"), "record_type", number("refers_to").alias("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "record_id", F.col("page_id").cast("long").alias("page_id"), "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("payload").isNotNull(), F.sha2("payload", 256)).alias("payload_digest"), F.substring_index("digest", ":", -1).alias("stated")), "records")
     originals = records.where("record_type = 'response'").join(
-        records.where("record_type = 'revisit'").select(F.col("stated").alias("payload_digest")).distinct(), "payload_digest", "left_semi").groupBy(
-        F.col("payload_digest").alias("stated")).agg(F.max("payload_bytes").alias("bytes"))
+        records.where("record_type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi").select(
+        F.col("payload_digest").alias("stated"), F.col("payload_bytes").alias("bytes"), F.col("page_id").alias("original"))
     return records.join(originals, "stated", "left").select(
         "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), F.coalesce("payload_digest", "stated").alias("payload_digest"),
-        "record_type", "refers_to")
+        "record_type", F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to"))
 
 
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

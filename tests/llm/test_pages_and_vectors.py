@@ -34,17 +34,30 @@ def test_archives_round_trip(spark):
     frame = spark.createDataFrame([(i, f"http://h/{i} ", p) for i, p in enumerate(pages)], "page_id long, url string, html string").repartition(3)
     folder = f"{Scratch(spark, 'test').folder}/warc"
     warc.write_archive(frame, folder)
-    found = {int(r.record_id.split(":")[-1]): r for r in warc.read_archive(spark, folder).collect()}
+    found = {int(r.page_id): r for r in warc.read_archive(spark, folder).collect()}
     assert sorted(found) == list(range(len(pages)))
     for i, page in enumerate(pages):
         payload = (page or "").encode()
         assert found[i].digest == f"sha256:{hashlib.sha256(payload).hexdigest()}"
         if i in (5, 6):
-            assert (found[i].record_type, found[i].refers_to, found[i].payload) == ("revisit", "urn:page:4", None)
+            assert (found[i].record_type, found[i].refers_to, found[i].payload) == ("revisit", found[4].record_id, None)
         else:
             assert (found[i].record_type, bytes(found[i].payload)) == ("response", payload)
 
 
+def test_repeated_and_missing_page_ids_keep_their_long_pages(spark):
+    long, other = "a long page " * 20000, "another one " * 20000
+    rows = [(1, "http://h/", long), (1, "http://h/", long), (1, "http://h/", other), (None, "http://h/", long), (None, None, other), (2, "http://h/2", long)]
+    folder = f"{Scratch(spark, 'test').folder}/warc"
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder)
+    found = warc.read_archive(spark, folder).collect()
+    assert len({r.record_id for r in found}) == len(found) == len(rows)
+    stored = {r.record_id: r for r in found if r.record_type == "response"}
+    (revisit,) = [r for r in found if r.record_type == "revisit"]
+    assert revisit.page_id == "2" and bytes(stored[revisit.refers_to].payload).decode() == long and stored[revisit.refers_to].page_id == "1"
+    assert sorted((r.page_id or "", bytes(r.payload).decode()) for r in stored.values()) == sorted((str(i or ""), html) for i, _, html in rows[:5])
+
+
 def test_a_missing_segment_is_an_error(spark):
     frame = spark.createDataFrame([(1, "http://h/", "y" * 400_000)], "page_id long, url string, html string")
     folder = Scratch(spark, "test").folder
