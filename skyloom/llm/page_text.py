@@ -42,7 +42,9 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _MAIN = {"article", "main"}
 _CHROME = {"nav", "footer", "aside", "form", "menu", "head", "dialog", "button", "audio", "video", "canvas"}
-#: Words in a class, id or role that mark an element as something other than the main text.
+#: Elements that are the page or its main text, whatever their class, id or role.
+_NEVER_CHROME = {"html", "body"} | _MAIN
+#: Classes, ids and roles that mark an element as something other than the main text.
 _CHROME_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -51,12 +53,12 @@ _CHROME_NAMES = {
 
 
 class Node:
-    """A block element: its tag, its class, id and role, and its texts and child blocks in order."""
+    """A block element: its tag, the words of its class, id and role, whether one of these marks it as no main text, and its texts and child blocks in order."""
 
-    __slots__ = ("tag", "names", "parts")
+    __slots__ = ("tag", "names", "marked", "parts")
 
-    def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.parts = tag, names, []
+    def __init__(self, tag: str, names: str = "", marked: bool = False):
+        self.tag, self.names, self.marked, self.parts = tag, names, marked, []
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -96,18 +98,41 @@ def parse(page: str) -> Node:
                 if closing:
                     break
         if not closing:
-            names = " ".join(sorted(set(_WORD.findall(" ".join(chain.from_iterable(_NAMES.findall(token.group(4)))).lower())))) if "=" in token.group(4) else ""
-            node = Node(tag, names)
+            given = " ".join(chain.from_iterable(_NAMES.findall(token.group(4)))).lower() if "=" in token.group(4) else ""
+            node = Node(tag, " ".join(sorted(set(_WORD.findall(given)))), tag not in _NEVER_CHROME and not _CHROME_NAMES.isdisjoint(given.split()))
             open_nodes[-1].parts.append(node)
             open_nodes.append(node)
     if at < len(page):
         open_nodes[-1].parts.append(page[at:])
+    _spare_main(root)
     return root
 
 
+def _spare_main(root: Node) -> None:
+    """Take the mark off elements around the main text.
+
+    These are all elements around a main element.  Articles may also be teasers
+    or comments, so elements around them count only if there is no main element
+    and no article outside of marked elements.
+    """
+    around, outside = [], False
+    waiting: list[tuple[Node, tuple]] = [(root, ())]
+    while waiting:
+        node, marked = waiting.pop()
+        if node.tag in _MAIN:
+            around.append((node.tag, marked))
+            outside = outside or node.tag == "main" or not marked
+        marked = (node, marked) if node.marked else marked
+        waiting.extend((child, marked) for child in node.children())
+    for tag, marked in around:
+        while marked and (tag == "main" or not outside):
+            marked[0].marked = False
+            marked = marked[1]
+
+
 def is_chrome(node: Node, in_main: bool) -> bool:
     """Whether the element is no part of the main text; the header of an article belongs to it."""
-    return node.tag in _CHROME or node.tag == "header" and not in_main or bool(node.names) and not _CHROME_NAMES.isdisjoint(node.names.split())
+    return node.tag in _CHROME or node.tag == "header" and not in_main or node.marked
 
 
 def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:

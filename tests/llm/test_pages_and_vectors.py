@@ -17,7 +17,11 @@ from skyloom.llm.storage import Scratch
     ("<article><header><h1>T</h1></header><p>a<b>b</b>\n c<p>d<br>e</article><footer>no</footer>", "T ab c d e"),
     ("<body><div class='cookie notice'>no</div><div id=main><p>yes &amp; no</div><aside>no</aside><form>no</form>", "yes & no"),
     ("<article>one<section class=comments>no</section><script>var a='</p>'</script><!-- no --> two</article>", "one two"),
-    ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>cut &am", "a b c d cut &am"), ("<p", "")])
+    ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>cut &am", "a b c d cut &am"), ("<p", ""),
+    ("<html class=search><body class='has-sidebar sidebar'><p>all of it</p>", "all of it"),
+    ("<article class=notice><div class='entry-header'><h1>Title</h1></div><p>text</p></article>", "Title text"),
+    ("<div class=sidebar><main id=share>main</main></div><div class=related><article>no</article></div>", "main"),
+    ("<div class=widget><article>only</article></div>", "only")])
 def test_extract(page, text):
     assert extract(page) == text
 
