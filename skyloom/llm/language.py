@@ -5,8 +5,9 @@ texts of known language.  A context's escape probability, its number of
 different followers over that number plus its occurrences, hands the
 probability of other bytes on to the next shorter context.  With the statistics
 frozen, the code length of every byte after every context is a constant.
-The languages' trees are therefore laid out as one table, and a text's exact
-code length in each language is a sum of table entries over all its bytes.
+Each language's tree is therefore laid out as a table, and a text's exact code
+length in the language is a sum of table entries over all its bytes.  What a tree
+keeps does not depend on the other languages.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyloom.llm.grams import byte_blocks, grams, letters_only
+from skyloom.llm.storage import Scratch
 
 #: At most about this many documents of each language are learned from.
 TRAINING_DOCUMENTS = 4_000
-#: The most frequent runs of four bytes that are kept, over all languages.
+#: The most frequent runs of four bytes that are kept of each language.
 GRAMS = 400_000
-#: The most frequent contexts of each order that the trees keep.
+#: The most frequent contexts of each order that each language's tree keeps.
 CONTEXTS = 12_000
+#: With more languages than this, a process looks their contexts up in one table at a time, which it builds anew.
+HELD_TABLES = 8
 UNDETERMINED = "und"
 
 _FOLD = letters_only()
@@ -71,6 +75,23 @@ class ContextTrees:
         return total
 
 
+@dataclass
+class LanguageTrees:
+    """One tree for each language."""
+
+    languages: list[str]
+    trees: list[ContextTrees]
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """Code length of each text in each language."""
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for k, tree in enumerate(self.trees):
+            lengths[:, k] = tree.code_lengths(texts)[:, 0]
+            if len(self.trees) > HELD_TABLES:
+                tree._states = None
+        return lengths
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each run of four bytes by language, summed over a few megabytes at a time."""
     held: dict[str, list[np.ndarray]] = {}
@@ -93,7 +114,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def learn(labelled: DataFrame) -> ContextTrees:
+def learn(labelled: DataFrame) -> LanguageTrees:
     """Fit the trees to ``labelled`` (doc_id, text, lang); rows without text or lang are skipped.
 
     Of a language with more than TRAINING_DOCUMENTS documents a part of about
@@ -105,9 +126,16 @@ def learn(labelled: DataFrame) -> ContextTrees:
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, int(min(1, TRAINING_DOCUMENTS / n) * 1_000_000)).otherwise(share)
     part = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    counts = (part.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram", "lang").limit(GRAMS).toPandas())
-    return fit(sorted(sizes), counts["lang"].to_numpy(), counts["gram"].to_numpy(), counts["n"].to_numpy())
+    counts = Scratch(labelled.sparkSession, "language").keep(
+        part.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "runs")
+
+    def tree(lang: str) -> ContextTrees:
+        own = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(GRAMS).toPandas()
+        return fit([lang], own["lang"].to_numpy(), own["gram"].to_numpy(), own["n"].to_numpy())
+
+    languages = sorted(sizes)
+    return LanguageTrees(languages, [tree(lang) for lang in languages])
 
 
 def fit(languages: list[str], langs: np.ndarray, runs: np.ndarray, n: np.ndarray) -> ContextTrees:
@@ -144,7 +172,7 @@ def fit(languages: list[str], langs: np.ndarray, runs: np.ndarray, n: np.ndarray
     return ContextTrees(languages, contexts, symbols, cost)
 
 
-def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+def identify(docs: DataFrame, trees: LanguageTrees) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs`` (with a ``text`` column).
 
     ``lang_pred`` is the language with the shortest code, the first by name on
