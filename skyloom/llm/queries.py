@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyloom.llm import language, near_duplicates as near, quality, toxicity
 from skyloom.llm.decontamination import contained_items
+from skyloom.llm.divergence import source_differences
 from skyloom.llm.licenses import find_licences
 from skyloom.llm.packing import pack
 from skyloom.llm.page_text import main_text
 from skyloom.llm.similar_vectors import similar_vectors
 from skyloom.llm.storage import Scratch
+from skyloom.llm.token_counts import count_tokens
 from skyloom.llm.warc import read_archive, write_archive
+from skyloom.llm.whitening import whiten
 from skyloom.session import configure
 
 
@@ -95,3 +98,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence statement in the documents."""
     return find_licences(table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's use of words is from that of the other sources and of its language."""
+    return source_differences(table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    return count_tokens(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading components of all distinct ones, each scaled to unit variance."""
+    return whiten(table(spark, tables_dir, "embeddings"))
