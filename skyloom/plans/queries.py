@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators import activity, normalize, physical_tracks, reports, tracks, warehouse
+from skyloom.operators import activity, aircraft_class, normalize, physical_tracks, reports, tracks, warehouse
 from skyloom.operators.warehouse import Warehouse
-from skyloom.plans import refresh, stages
+from skyloom.plans import refresh, schedule, stages
 from skyloom.session import configure, new_run_folder
 from skyloom.sources import archive, snapshots
 from skyloom.sources.runs import write_run
@@ -380,6 +380,14 @@ def activity_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.anomaly_scores(_clean(spark, tables_dir))
 
 
+def predict_aircraft_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every aircraft's class as predicted from its speeds and altitudes, beside the one the dimension lists."""
+    clean = _clean(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir, with_facts=False)
+    wh.load_dimensions(clean)
+    return aircraft_class.predict_classes(clean, wh.dim_aircraft())
+
+
 # -- star schema -------------------------------------------------------------------
 
 def aircraft_count_by_type(spark, tables_dir):
@@ -485,6 +493,13 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.metrics
 
 
+def scheduled_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after one refresh per landing day, each with its own clock, on a copy of the stored schema."""
+    wh = _stored_warehouse(spark, tables_dir)
+    schedule.refresh_landed_days(spark, landing(spark, tables_dir), new_run_folder(spark, "lake"), wh.root)
+    return wh.facts()
+
+
 def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replay archive after archiving every landed file (partitioned by landing date)."""
     root = new_run_folder(spark, "archive")

@@ -73,10 +73,11 @@ def refresh(spark: SparkSession, landing: DataFrame, lake: str, warehouse_root:
     }
 
     v = validate_metrics(spark, validate_run)
+    n_valid = stages.all_validated(spark, lake).count()
     n_clean = clean.count()
     metrics = spark.createDataFrame([
         ("validate", v["files"], v["failed"], v["reports"], v["valid"]),
-        ("transform", None, None, v["valid"], n_clean),
+        ("transform", None, None, n_valid, n_clean),
         ("load", None, None, n_clean, loaded.new_facts),
     ], METRICS)
     metrics_path = runs.write_run(metrics.coalesce(1), lake, "run_metrics")

@@ -101,17 +101,27 @@ def quarantined_of(spark: SparkSession, run_path: str) -> DataFrame:
             .select(F.col("source_file").alias("file_name"), "landed_at", "reason"))
 
 
-def all_validated(spark: SparkSession, lake: str) -> DataFrame:
-    """Valid reports of every validation run below ``lake`` as one table.
+def _of_every_run(spark: SparkSession, lake: str, status: str, schema: T.StructType) -> DataFrame:
+    """Rows with ``status`` of every validation run below ``lake`` as one table.
 
-    No valid report in any run gives an empty table; no run at all is an error.
+    No such row in any run gives an empty table; no run at all is an error.
     """
     try:
-        return runs.read_runs(spark, lake, VALIDATED_PREFIX, schemas.VALIDATED, f"/status={STATUS_VALID}")
+        return runs.read_runs(spark, lake, VALIDATED_PREFIX, schema, f"/status={status}")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    return runs.read_runs(spark, lake, VALIDATED_PREFIX, schemas.VALIDATED, "/*").limit(0)
+    return runs.read_runs(spark, lake, VALIDATED_PREFIX, schema, "/*").limit(0)
+
+
+def all_validated(spark: SparkSession, lake: str) -> DataFrame:
+    """Valid reports of every validation run below ``lake``; empty if no run has any."""
+    return _of_every_run(spark, lake, STATUS_VALID, schemas.VALIDATED)
+
+
+def all_rejected(spark: SparkSession, lake: str) -> DataFrame:
+    """Rejected reports of every validation run with all their fields, as far as they could be read."""
+    return _of_every_run(spark, lake, STATUS_REJECTED, T.StructType(CHECKED.fields[:-1]))
 
 
 def clean_tracks(validated: DataFrame, bucket_ms: int = ordered.DEFAULT_BUCKET_MS) -> DataFrame:
