@@ -187,3 +187,22 @@ def global_sequence(df: DataFrame, key: str, ts: str, out: str = "seq",
     numbered = running_sum(ones, key, ts, "_one", out, bucket_ms, key_offsets=key_offsets)
     return numbered.drop("_one", BUCKET)
 
+
+
+def last_known(df: DataFrame, keys: str | Sequence[str], ts: str, columns: Sequence[str],
+               tie_break: Sequence[str] = (), bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Replace each of ``columns`` by its latest non-null value up to and including the row.
+
+    Rows are ordered by (``ts``, ``tie_break``), unique per key.
+    """
+    keys = _keys(keys)
+    rows = with_bucket(df, ts, bucket_ms, keys)
+    order = [F.col(ts), *[F.col(c) for c in tie_break]]
+    so_far = bucket_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(so_far) for c in columns})
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in columns]
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy(*keys, BUCKET).agg(*latest).select(
+        *keys, BUCKET, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in columns])
+    joined = filled.join(carry, [*keys, BUCKET], "left")
+    return joined.select(*[F.coalesce(f"_in_{c}", f"_before_{c}").alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators import activity, aircraft_class, normalize, physical_tracks, reports, tracks, warehouse
+from skyloom.operators import (active_sketches, activity, aircraft_class, attribute_history, normalize, physical_tracks, reports, tracks,
+                               warehouse)
 from skyloom.operators.warehouse import Warehouse
 from skyloom.plans import refresh, schedule, stages
 from skyloom.session import configure, new_run_folder
@@ -25,6 +26,8 @@ AS_OF_MS = 1773014400000
 # Start of the snapshot week, from which facts are rebuilt.
 REBUILD_START = "2026-03-02 00:00:00"
 SNAPSHOT_WEEK = ("2026-03-02", "2026-03-08")
+# The stored facts begin four weeks before it.
+BASELINE_START = "2026-02-02"
 
 
 # -- shared plumbing ---------------------------------------------------------------
@@ -443,6 +446,26 @@ def post_load_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.speed_stats_by_type(wh.facts(), wh.dim_aircraft())
 
 
+def aircraft_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact with the registration, type and class its aircraft had then, from a stored history of changes."""
+    clean = _clean(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir)
+    periods = attribute_history.attribute_periods(clean, table(spark, tables_dir, "dim_aircraft"))
+    stored = spark.read.schema(periods.schema).parquet(write_run(periods, wh.root, "aircraft_attributes"))
+    wh.load(clean)
+    return attribute_history.attributes_at(wh.facts(), stored)
+
+
+def stored_aircraft_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different aircraft active in every range of days and region, from stored daily sketches."""
+    clean = _clean(spark, tables_dir)
+    wh = _stored_warehouse(spark, tables_dir)
+    wh.load(clean)
+    sketches = active_sketches.daily_sketches(wh.facts())
+    stored = spark.read.schema(sketches.schema).parquet(write_run(sketches, wh.root, "active_aircraft"))
+    return active_sketches.active_aircraft_by_range(stored, BASELINE_START, SNAPSHOT_WEEK[1])
+
+
 def rebuild_snapshot_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table after replacing every stored fact of the snapshot week by rebuilt ones."""
     clean = _clean(spark, tables_dir)
