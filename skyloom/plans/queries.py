@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators import (active_sketches, activity, aircraft_class, attribute_history, normalize, physical_tracks, reports, tracks,
-                               warehouse)
+from skyloom.operators import (active_sketches, activity, aircraft_class, attribute_history, normalize, physical_tracks, reports, routes,
+                               tracks, warehouse)
 from skyloom.operators.warehouse import Warehouse
 from skyloom.plans import refresh, schedule, stages
 from skyloom.session import configure, new_run_folder
@@ -366,6 +366,12 @@ def track_separation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return physical_tracks.track_shares(stages.validated_of(spark, run).join(suspects, "acft_ID", "left_semi"))
 
 
+def frequent_region_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of regions, of any length, that at least one in a hundred flights between regions share."""
+    _, run = _validated_run(spark, tables_dir)
+    return routes.frequent_region_routes(stages.validated_of(spark, run))
+
+
 def segment_profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motion features of every flight segment, from which flight profiles are told apart."""
     return activity.segment_features(_clean(spark, tables_dir))
