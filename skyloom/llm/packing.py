@@ -10,77 +10,113 @@ windows of a task carry padding.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from skyloom.llm.shingles import text_buffer
-
 END_ID = 1
 #: Tokens that wait at most before they are placed.
 WAITING_TOKENS = 4_000_000
-#: Different words whose ids a worker process remembers.
-REMEMBERED_WORDS = 600_000
+#: Bytes of text tokenized at a time.
+BLOCK_BYTES = 1 << 22
+#: Different words, and characters in them, whose ids a task remembers.
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 600_000, 24_000_000
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str):
+    import tokenizers
 
+    return tokenizers.Tokenizer.from_file(path)
 
-class WordIds(dict):
-    """Ids of white-space separated words, for tokenizers in which white space only separates.
 
-    Looking up an unknown word runs the tokenizer's normalizer, pre-tokenizer
-    and model on it and returns its number, by which ``ends`` bounds its ids.
+class WordIds:
+    """Ids of texts by their words, for tokenizers in which white space only separates.
+
+    Arrow splits the texts and numbers their different words, so each of these is
+    looked up once in a block of texts, and the tokenizer only sees new ones.
     """
 
     def __init__(self, path: str):
-        import tokenizers
-
-        self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.normalize = self.tokenizer.normalizer.normalize_str
-        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.tokenize = self.tokenizer.model.tokenize
-        self.lowers = self.normalize("A") == "a"
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer = _tokenizer(path)
+        self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Plain words, with a mark after them or not, can go to the model directly if the tokenizer only cuts off the mark.
+        split, letters = self.tokenizer.pre_tokenizer.pre_tokenize_str, ascii_lowercase
+        cuts_marks = all([piece for piece, _ in split(self.tokenizer.normalizer.normalize_str(letters + mark))] == [letters, mark] for mark in ".,")
+        self.plain = re.compile("([a-z]+)([.,]?)" if cuts_marks else "(?!)").fullmatch
         self.reset()
 
     def reset(self) -> None:
-        self.clear()
-        self.pieces: dict[str, list[int]] = {}
-        self.ids, self.ends = array("I", [0]), array("q", [1])
-
-    def __missing__(self, word: bytes) -> int:
-        for piece, _ in self.split(self.normalize(word.decode())):
-            found = self.pieces.get(piece)
-            if found is None:
-                found = self.pieces[piece] = [token.id for token in self.tokenize(piece)]
-            self.ids.extend(found)
-        self.ends.append(len(self.ids))
-        self[word] = number = len(self.ends) - 2
-        return number
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text, as the tokenizer gives them without added special tokens."""
-        if any(mark in text for mark in self.special):
-            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
-        if len(self) > REMEMBERED_WORDS:
+        self.numbers: dict[str, int] = {}
+        self.characters = 0
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _learn(self, words: list[str]) -> None:
+        """Append the ids of words that are not known yet."""
+        tokenize, marks = self.tokenizer.model.tokenize, {mark: [t.id for t in self.tokenizer.model.tokenize(mark)] for mark in ".,"} | {"": []}
+        others = []
+        for word in words:
+            plain = self.plain(word)
+            if plain is None:
+                others.append(word)
+                continue
+            self.ids.extend([token.id for token in tokenize(plain[1])] + marks[plain[2]])
+            self.numbers[word] = len(self.numbers)
+            self.ends.append(len(self.ids))
+        for at in range(0, len(others), 4096):
+            part = others[at : at + 4096]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part))) + len(self.ids)
+            self.numbers.update(zip(part, range(len(self.numbers), len(self.numbers) + len(part))))
+            self.ids.extend(found.ids)
+            self.ends.extend(ends.tolist())
+        self.characters += sum(map(len, words))
+
+    def _lookup(self, words: list[str]) -> np.ndarray:
+        """The number of each of some different words, by which ``ends`` bounds its ids."""
+        if len(self.numbers) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
             self.reset()
-        words = (text.lower() if self.lowers else text).split()
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self._learn([word for word in words if word not in self.numbers])
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+    def _block(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        marked = np.zeros(len(texts), dtype=bool)
+        for mark in self.special:
+            marked |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lowers else texts)
+        words = lists.flatten().dictionary_encode()
+        numbers = self._lookup(words.dictionary.to_pylist())[words.indices.to_numpy()]
         ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         starts = ends[numbers]
         lengths = ends[numbers + 1] - starts
-        shift = starts - np.cumsum(lengths) + lengths
-        return ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]
-
-
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """The words that this worker process has met; later tasks of the process go on with them."""
-    return WordIds(path)
+        total = np.append(0, np.cumsum(lengths))
+        found = ids[np.repeat(starts - total[:-1], lengths) + np.arange(total[-1])]
+        bounds = total[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))]
+        for row, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if marked[row]:
+                yield np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+            else:
+                yield found[start:end]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as the tokenizer gives them without added special tokens; null is empty."""
+        texts = texts.fill_null("")
+        size = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(size, size[at] + BLOCK_BYTES, side="right")) - 1)
+            yield from self._block(texts.slice(at, end - at))
+            at = end
 
 
 class OpenWindows:
@@ -142,7 +178,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     a doc_id are packed each on its own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, openings = word_ids(tokenizer), OpenWindows(size)
+        words, openings = WordIds(tokenizer), OpenWindows(size)
         sequence, waiting, tokens = TaskContext.get().partitionId() << 36, [], 0
         rows: list[tuple] = []
 
@@ -161,9 +197,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
 
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
-                ids = np.append(words.encode(data[begin:end].tobytes()), np.uint32(END_ID)).astype("<u4")
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
+                ids = np.append(found, np.uint32(END_ID)).astype("<u4")
                 for start in range(0, len(ids), size):
                     part = ids[start : start + size]
                     piece = (len(part), doc_id, start, part.tobytes(), len(ids))
