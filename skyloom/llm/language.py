@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyloom.llm.grams import byte_blocks, grams, letters_only
-from skyloom.llm.storage import Scratch
+from skyloom.llm.storage import Scratch, hashed_share
 
 #: At most about this many documents of each language are learned from.
 TRAINING_DOCUMENTS = 4_000
@@ -49,29 +49,26 @@ class ContextTrees:
         return self.__dict__ | {"_states": None}
 
     def states(self) -> np.ndarray:
-        """The state of the longest known context for every three bytes."""
+        """The state of the longest known context for every three symbols, in a table no wider than the symbols in use."""
         if self._states is None:
-            table, at = np.zeros((256, 256, 256), dtype=np.uint16), 1
+            width, at = self.cost.shape[1], 1
+            table = np.zeros((width, width, width), dtype=np.uint16)
             for order, known in enumerate(self.contexts, 1):
-                ids = np.arange(at, at + len(known), dtype=np.uint16)
+                place = tuple(self.symbols[(known >> 8 * back) & 255] for back in reversed(range(order)))
+                table[(slice(None),) * (3 - order) + place] = np.arange(at, at + len(known), dtype=np.uint16)
                 at += len(known)
-                if order == 1:
-                    table[:, :, known] = ids
-                elif order == 2:
-                    table.reshape(256, -1)[:, known] = ids
-                else:
-                    table.reshape(-1)[known] = ids
             self._states = table.reshape(-1)
         return self._states
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Code length of each text in each language."""
-        total, states = np.zeros((len(texts), len(self.languages))), self.states()
+        total, states, width = np.zeros((len(texts), len(self.languages))), self.states(), self.cost.shape[1]
         flat = self.cost.reshape(-1, len(self.languages))
         for row, data in byte_blocks(texts, _FOLD, 3):
-            at = states[grams(data, 3)[:-1]].astype(np.int32) * self.cost.shape[1] + self.symbols[data[3:]]
-            for start in range(0, len(at), 1 << 16):
-                total[row] += flat[at[start : start + (1 << 16)]].sum(axis=0, dtype=np.float64)
+            for start in range(3, len(data), 1 << 16):
+                part = self.symbols[data[start - 3 : start + (1 << 16)]]
+                before = (part[:-3] * width + part[1:-2]) * width + part[2:-1]
+                total[row] += flat[states[before].astype(np.int32) * width + part[3:]].sum(axis=0, dtype=np.float64)
         return total
 
 
@@ -122,10 +119,10 @@ def learn(labelled: DataFrame) -> LanguageTrees:
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    share = F.lit(0)
+    share = F.lit(0.0)
     for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, int(min(1, TRAINING_DOCUMENTS / n) * 1_000_000)).otherwise(share)
-    part = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+        share = F.when(F.col("lang") == lang, TRAINING_DOCUMENTS / n).otherwise(share)
+    part = known.where(hashed_share("doc_id") < share)
     counts = Scratch(labelled.sparkSession, "language").keep(
         part.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "runs")
@@ -140,7 +137,7 @@ def learn(labelled: DataFrame) -> LanguageTrees:
 
 def fit(languages: list[str], langs: np.ndarray, runs: np.ndarray, n: np.ndarray) -> ContextTrees:
     """Build the trees from counts of four-byte runs by language."""
-    used = np.unique(runs & 255)
+    used = np.flatnonzero(sum(np.bincount((runs >> 8 * back) & 255, minlength=256) for back in range(4)))
     symbols = np.full(256, len(used), dtype=np.int32)
     symbols[used] = np.arange(len(used))
     width, count = len(used) + 1, len(languages)

@@ -14,7 +14,9 @@ Groups of copies never meet as all their pairs.  Equal sets are one node.  Each
 band's bucket first links its members with one of them, and the components of
 those links are formed.  Only members of a bucket that are still in different
 components are then compared, in cells of bounded size, and members of the
-bucket's main component are not compared with each other.
+bucket's main component are not compared with each other.  A cell confirms its
+pairs itself and returns only links that join two components, so a large group
+of near copies gives no more rows than it has members.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ BANDS, ROWS = 32, 6
 SAMPLES, SKETCH_BITS = 1024, 2048
 #: A pair is confirmed unless its sketches differ by so many standard deviations more than expected at the threshold.
 DEVIATIONS = 5
-#: Rows on either side of a cell, in which the remaining members of a bucket are compared.
-CELL = 128
+#: About so many rows, and shingles in them, are on either side of a cell, in which the remaining members of a bucket are compared.
+CELL, CELL_SHINGLES = 128, 1_000_000
 
 _U = np.uint64
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=_U)) | _U(1)
@@ -141,14 +143,19 @@ def _cells(entries: DataFrame) -> DataFrame:
     """Copy each bucket member to the cells in which it meets members of other components.
 
     Members of the bucket's most common component and all others are dealt to
-    blocks of about CELL rows; a cell is a pair of blocks, at least one of
-    them of the others.
+    blocks of about CELL rows, or fewer large ones; a cell is a pair of blocks,
+    at least one of them of the others.
     """
-    tally = entries.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all"))
+    def blocks(n, size):
+        return F.ceil(F.greatest(n / CELL, size / CELL_SHINGLES)).cast("int")
+
+    order = F.struct("n", "root")
+    tally = entries.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy("band").agg(
+        F.max_by("root", order).alias("main"), F.max("n").alias("n_main"), F.max_by("size", order).alias("size_main"),
+        F.sum("n").alias("n_all"), F.sum("size").alias("size_all"))
     mixed = tally.where("n_all > n_main").select(
-        "band", "main", F.ceil(F.col("n_main") / CELL).cast("int").alias("main_blocks"),
-        F.ceil((F.col("n_all") - F.col("n_main")) / CELL).cast("int").alias("other_blocks"))
+        "band", "main", blocks(F.col("n_main"), F.col("size_main")).alias("main_blocks"),
+        blocks(F.col("n_all") - F.col("n_main"), F.col("size_all") - F.col("size_main")).alias("other_blocks"))
     dealt = entries.join(mixed, "band").withColumn("inner", F.col("root") == F.col("main")).withColumn(
         "block", F.pmod(F.xxhash64("digest"), F.when(F.col("inner"), F.col("main_blocks")).otherwise(F.col("other_blocks"))).cast("int"))
     cell = F.expr("""
@@ -160,40 +167,63 @@ def _cells(entries: DataFrame) -> DataFrame:
         "digest", "root", "band", F.col("cell.i").alias("i"), F.col("cell.j").alias("j"))
 
 
-def _compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs of different components in one cell whose sketches are close."""
-    width = SKETCH_BITS // 64
-    sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(_U).reshape(-1, width)
-    sizes = table.column("n_shingles").to_numpy()
-    _, root = np.unique(np.array(table.column("root").to_pylist(), dtype=object), return_inverse=True)
-    lefts, rights = [], []
-    for row in range(len(sketches) - 1):
+def _close_pairs(cell: pa.Table, root: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a cell with the later rows of other components that have a close sketch.
+
+    Two sets that share several bands are a pair only in the first of these.
+    """
+    def matrix(column: str, kind) -> np.ndarray:
+        return cell.column(column).combine_chunks().flatten().to_numpy().view(kind).reshape(len(cell), -1)
+
+    sketches, bands, sizes = matrix("sketch", _U), matrix("bands", np.int64), cell.column("n_shingles").to_numpy()
+    band = cell.column("band")[0].as_py()
+    for row in range(len(cell) - 1):
         other = row + 1 + np.flatnonzero(root[row + 1 :] != root[row])
         if len(other):
             odd = np.bitwise_count(sketches[other] ^ sketches[row]).sum(axis=1)
             other = other[odd <= _most_odd_bits(sizes[other], sizes[row], least, np.exp)]
-            lefts.append(np.full(len(other), row))
-            rights.append(other)
-    if not lefts:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(lefts), np.concatenate(rights)
+        if len(other):
+            first = (bands[other] == bands[row]).argmax(axis=1)
+            yield row, other[bands[row][first] == band]
+
+
+def _components_in(cell: pa.Table) -> np.ndarray:
+    """The component of each row as a number."""
+    return np.unique(np.array(cell.column("root").to_pylist(), dtype=object), return_inverse=True)[1]
 
 
-def _close_pairs(least: float):
-    """Compare the rows of each cell; the rows arrive sorted by (band, i, j)."""
+def _with_partners(least: float):
+    """The rows of each cell that have a close one of another component; rows arrive sorted by (band, i, j)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
         for cell in sorted_groups(batches, ["band", "i", "j"]):
-            if len(cell) > 1:
-                left, right = _compare(cell, least)
-                if len(left):
-                    digests = np.array(cell.column("digest").to_pylist(), dtype=object)
-                    a.extend(digests[left])
-                    b.extend(digests[right])
-            if len(a) > 10_000:
+            close = np.zeros(len(cell), dtype=bool)
+            for row, others in _close_pairs(cell, _components_in(cell), least):
+                close[others] = True
+                close[row] |= len(others) > 0
+            if close.any():
+                yield from cell.filter(pa.array(close)).combine_chunks().to_batches()
+    return run
+
+
+def _joining_links(least: float, percent: int):
+    """Links that join two components, from the full sets in each cell; rows arrive sorted by (band, i, j)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in sorted_groups(batches, ["band", "i", "j"]):
+            root, a, b = _components_in(cell), [], []
+            sets = cell.column("members").combine_chunks()
+            for row, others in _close_pairs(cell, root.copy(), least):
+                own = sets[row].values.to_numpy()
+                for other in others:
+                    if root[other] == root[row]:
+                        continue
+                    theirs = sets[int(other)].values.to_numpy()
+                    shared = len(np.intersect1d(own, theirs, assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(theirs) - shared):
+                        root[root == root[other]] = root[row]
+                        a.append(cell.column("digest")[row].as_py())
+                        b.append(cell.column("digest")[int(other)].as_py())
+            if a:
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
-                a, b = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
     return run
 
 
@@ -213,8 +243,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     profiles = scratch.keep(docs.mapInArrow(
         _profiles, f"doc_id {id_type}, digest binary, n_shingles long, bands array<long>, sketch array<long>"), "profiles")
-    nodes = scratch.keep(profiles.where("n_shingles > 0").dropDuplicates(["digest"]), "nodes")
-    entries = nodes.select("digest", F.explode("bands").alias("band"))
+    # A set is fetched again by the smallest id of its texts; min leaves out nulls.
+    nodes = scratch.keep(profiles.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]), "nodes")
+    entries = nodes.select("digest", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     # The member that meets the most others over all bands is the likeliest source of a group of copies.
     members = scratch.keep(entries.join(buckets, "band").withColumn("meets", F.sum("n").over(Window.partitionBy("digest"))).drop("n"), "members")
@@ -229,20 +261,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     met = scratch.keep(members.select("digest").distinct().join(nodes.select("digest", "doc_id"), "digest"), "met")
     ids = scratch.keep(met.select("doc_id").distinct(), "ids")
     sets = scratch.keep(
-        join_by_size(docs, ids, "doc_id", "left_semi").mapInArrow(_sets, "digest binary, members array<long>")
+        join_by_size(docs, ids, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).mapInArrow(_sets, "digest binary, members array<long>")
         .join(met.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "sets")
 
     links = scratch.keep(_confirmed(stars, sets, percent), "star-links")
     first = scratch.keep(components(links, scratch), "star-groups")
-    placed = members.select("digest", "band").join(first.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "digest", "band", F.coalesce("root", "digest").alias("root"))
-    cells = _cells(scratch.keep(placed, "placed")).join(sketches, "digest")
-    pairs = scratch.keep(
-        cells.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-        .mapInArrow(_close_pairs(least), "a binary, b binary")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    # Stars of the first groups stand for their links, so only what the new pairs join is left to settle.
-    groups = components(first.toDF("a", "b").unionByName(_confirmed(pairs, sets, percent)), scratch)
+    placed = members.select("digest", "band", "n_shingles").join(first.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+        "root", F.coalesce("root", "digest"))
+    in_cells = _cells(scratch.keep(placed, "placed")).join(nodes.select("digest", "n_shingles", "bands", "sketch"), "digest")
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
+
+    close = scratch.keep(by_cell(in_cells).mapInArrow(_with_partners(least), in_cells.schema), "close")
+    joining = scratch.keep(by_cell(close.join(sets, "digest")).mapInArrow(_joining_links(least, percent), "a binary, b binary"), "joining-links")
+    # Stars of the first groups stand for their links, so only what the new links join is left to settle.
+    groups = components(first.toDF("a", "b").unionByName(joining), scratch)
 
     smallest = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("smallest"))
     placed = smallest.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select(

@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyloom.session import new_run_folder
 
@@ -46,6 +46,11 @@ def join_by_size(df: DataFrame, table: DataFrame, columns: str | list[str], how:
     return df.join(F.broadcast(table) if few else table, columns, how)
 
 
+def hashed_share(id_column: str, purpose: str = "") -> Column:
+    """A number from 0 to below 1 for each id, fine enough to choose a few among trillions; it differs by purpose."""
+    return F.shiftrightunsigned(F.xxhash64(id_column, F.lit(purpose)), 11) / F.lit(2.0**53)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of a partition that is sorted by the integer columns ``keys``, one table each."""
     rest = None
