@@ -27,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Rows that go to Python can hold long texts; a worker then takes few of them at a time.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     # Of a repeated key in a JSON object the last value counts, as in most JSON readers.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
