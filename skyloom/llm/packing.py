@@ -29,7 +29,7 @@ WAITING_TOKENS = 4_000_000
 #: Bytes of text tokenized at a time.
 BLOCK_BYTES = 1 << 22
 #: Different words, and characters in them, whose ids a task remembers.
-REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 600_000, 24_000_000
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 300_000, 12_000_000
 
 
 @lru_cache(maxsize=1)
