@@ -10,7 +10,7 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyloom.operators import (active_sketches, activity, aircraft_class, attribute_history, normalize, physical_tracks, reports, routes,
@@ -65,6 +65,12 @@ def _stored_warehouse(spark: SparkSession, tables_dir: str, with_facts: bool = T
     return wh
 
 
+def _snapshot_time() -> Column:
+    """The instant of ``snapshot_ms``; null outside the years 1 to 9999."""
+    ms = F.col("snapshot_ms").try_cast("long")
+    return F.timestamp_millis(F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms))
+
+
 # -- landed files and reports ---------------------------------------------------------
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +155,7 @@ def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, run = _validated_run(spark, tables_dir)
     checked = spark.read.schema(stages.CHECKED).parquet(run).where(
         F.col("status").isin(stages.STATUS_VALID, stages.STATUS_REJECTED))
-    day = F.to_date(F.timestamp_millis(F.col("snapshot_ms").try_cast("long")))
+    day = F.to_date(_snapshot_time())
     status = F.when(F.col("status") == stages.STATUS_VALID, F.lit("valid")).otherwise(F.col("reason"))
     counts = checked.groupBy(day.alias("day"), status.alias("status")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -160,7 +166,7 @@ def file_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from each read snapshot's poll time to its landing; late beyond an hour."""
     files = snapshots.read_files(snapshots.classify_files(
         snapshots.distinct_files(landing(spark, tables_dir))))
-    poll = F.timestamp_millis(F.col("snapshot_ms").try_cast("long"))
+    poll = _snapshot_time()
     latency = F.expr("(unix_micros(landed_at) - unix_micros(poll_ts)) div 1000")
     return (files.select("file_name", poll.alias("poll_ts"), "landed_at")
             .withColumn("latency_ms", latency)
