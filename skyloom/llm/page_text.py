@@ -1,13 +1,15 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from the same template.  A few pages of each host are
-parsed into trees of block elements and aligned by simple tree matching, which
-finds the largest common tree that keeps order and nesting.  Aligned nodes whose
-text is the same in all of these pages are template, the others are slots.  The
-wrapper is then aligned with every page of the host: text in template nodes
-goes, text in slots stays.  Elements that say by tag, role, class or id that
-they are a menu, footer, sidebar, advert, form or the like are no content, and
-the inside of an article is never template, since articles may share passages.
+Pages of one host are made from the same template.  Some pages of each host are
+parsed into trees of block elements.  Texts that all of them have are candidates
+for template.  Simple tree matching, which finds the largest common tree that
+keeps order and nesting, aligns the elements with these texts and the elements
+around them; those aligned in all pages are the host's wrapper.  The wrapper is
+then aligned with every page of the host: aligned texts go, all others stay.
+This holds inside an article as well, if enough pages with different articles
+agree, as articles may share passages.  Elements that say by tag, role, class or
+id that they are a menu, footer, sidebar, advert, form or the like are no content
+on any page.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 
@@ -23,7 +26,13 @@ from pyspark.sql import DataFrame, functions as F
 from skyloom.llm.storage import Scratch
 
 #: Pages of a host from which its wrapper is induced.
-SAMPLE_PAGES = 6
+SAMPLE_PAGES = 16
+#: Fewest pages that make a text outside of articles template.
+LEAST_PAGES = 3
+#: Fewest pages with different articles that make a text inside of them template.  A passage that a third of all articles share is in 8 of 8 once in 6,561 hosts.
+LEAST_ARTICLES = 8
+#: Longer lists of children are aligned in successive portions of this length.
+PORTION = 500
 #: Wrappers are broadcast to the pages if there are no more hosts than this, and joined by a shuffle otherwise.
 BROADCAST_HOSTS = 20_000
 
@@ -50,6 +59,19 @@ _CHROME_NAMES = {
     "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "pager", "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that turn the meaning of a compound name, as in has-sidebar or tag-cookies.
+_TURNING = {"has", "with", "without", "no", "not", "is", "tag", "category", "topic"}
+#: A header of one of these holds a title of the main text.
+_TITLED = {"entry", "article", "post", "story", "content", "section", "page"}
+
+
+@lru_cache(maxsize=65536)
+def names_chrome(name: str) -> bool:
+    """Whether a class, id or role marks an element as something other than the main text, such as ``ad``, ``site-header`` or ``comment_list``."""
+    words = set(re.split("[-_]+", name))
+    if name in _CHROME_NAMES or not words.isdisjoint(_TURNING):
+        return name in _CHROME_NAMES
+    return not _CHROME_NAMES.isdisjoint(words - {"header"} if words & _TITLED else words)
 
 
 class Node:
@@ -99,7 +121,7 @@ def parse(page: str) -> Node:
                     break
         if not closing:
             given = " ".join(chain.from_iterable(_NAMES.findall(token.group(4)))).lower() if "=" in token.group(4) else ""
-            node = Node(tag, " ".join(sorted(set(_WORD.findall(given)))), tag not in _NEVER_CHROME and not _CHROME_NAMES.isdisjoint(given.split()))
+            node = Node(tag, " ".join(sorted(set(_WORD.findall(given)))), tag not in _NEVER_CHROME and any(map(names_chrome, given.split())))
             open_nodes[-1].parts.append(node)
             open_nodes.append(node)
     if at < len(page):
@@ -135,86 +157,191 @@ def is_chrome(node: Node, in_main: bool) -> bool:
     return node.tag in _CHROME or node.tag == "header" and not in_main or node.marked
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest common top-down tree, and its pairs of nodes."""
-    if a.tag != b.tag or a.names != b.names:
-        return 0, []
-    if a.tag in _MAIN:
-        return 1, [(a, b)]
-    left, right = a.children(), b.children()
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = match(x, y)
-            best[i][j] = max((best[i - 1][j][0], "up"), (best[i][j - 1][0], "left"), key=lambda o: o[0])
-            if size and best[i - 1][j - 1][0] + size > best[i][j][0]:
-                best[i][j] = best[i - 1][j - 1][0] + size, pairs
-    pairs, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        step = best[i][j][1]
-        if step == "up":
-            i -= 1
-        elif step == "left":
-            j -= 1
-        else:
-            pairs.extend(step or [])
-            i, j = i - 1, j - 1
-    return 1 + best[-1][-1][0], pairs
+@dataclass
+class Tree:
+    """Elements in page order: what each is, the number of the one around it, and whether it is in the main text."""
+
+    labels: list[tuple] = field(default_factory=list)
+    parents: list[int] = field(default_factory=list)
+    nodes: list[Node] = field(default_factory=list)
+
+    def children(self) -> list[list[int]]:
+        found = [[] for _ in self.labels]
+        for number, parent in enumerate(self.parents):
+            if parent >= 0:
+                found[parent].append(number)
+        return found
+
+    def only(self, kept: set[int]) -> Tree:
+        """The elements ``kept`` and all around them."""
+        for number in range(len(self.labels) - 1, 0, -1):
+            if number in kept:
+                kept.add(self.parents[number])
+        order = sorted(kept)
+        place = {number: k for k, number in enumerate(order)} | {-1: -1}
+        return Tree([self.labels[n] for n in order], [place[self.parents[n]] for n in order], [self.nodes[n] for n in order] if self.nodes else [])
+
+    def with_texts(self, texts: set[tuple[bool, str]]) -> Tree:
+        """The elements with one of ``texts`` and all around them; other texts are left out."""
+        found = self.only({0} | {n for n, label in enumerate(self.labels) if label[2:] in texts})
+        found.labels = [label if label[2:] in texts else (*label[:3], "") for label in found.labels]
+        return found
+
+
+def content_tree(root: Node) -> Tree:
+    """A page's elements without those that are no content.  A label is tag, names, whether in the main text, and own text."""
+    tree, waiting = Tree(), [(root, -1, False)]
+    while waiting:
+        node, parent, in_main = waiting.pop()
+        in_main = in_main or node.tag in _MAIN
+        number = len(tree.labels)
+        tree.labels.append((node.tag, "" if node.tag in _NEVER_CHROME else node.names, in_main, node.text()))
+        tree.parents.append(parent)
+        tree.nodes.append(node)
+        waiting.extend((child, number, in_main) for child in reversed(node.children()) if not is_chrome(child, in_main))
+    return tree
+
+
+class Matching:
+    """Simple tree matching of two trees.  Equal subtrees share a shape, and each pair of shapes is matched once."""
+
+    def __init__(self, left: Tree, right: Tree):
+        self.numbers, self.shapes, self.sizes, self.common = {}, [], [], {}
+        self.left, self.right = left.children(), right.children()
+        self.left_shapes, self.right_shapes = self._shaped(left, self.left), self._shaped(right, self.right)
+
+    def _shaped(self, tree: Tree, children: list[list[int]]) -> list[int]:
+        found = [0] * len(children)
+        for number in range(len(children) - 1, -1, -1):
+            shape = tree.labels[number], tuple(found[c] for c in children[number])
+            if shape not in self.numbers:
+                self.numbers[shape] = len(self.shapes)
+                self.shapes.append(shape)
+                self.sizes.append(1 + sum(self.sizes[c] for c in shape[1]))
+            found[number] = self.numbers[shape]
+        return found
+
+    def _size(self, a: int, b: int) -> int:
+        """Size of the largest common tree of two shapes, 0 if their roots differ; pairs of their children must be known."""
+        return self.sizes[a] if a == b else self.common.get((a, b), 0)
+
+    def _measure(self, a: int, b: int) -> None:
+        waiting = [(a, b)]
+        while waiting:
+            a, b = waiting[-1]
+            (label, below), (other, under) = self.shapes[a], self.shapes[b]
+            if a != b and label == other and (a, b) not in self.common:
+                inner = [(x, y) for x in set(below) for y in set(under) if x != y and (x, y) not in self.common and self.shapes[x][0] == self.shapes[y][0]]
+                if inner:
+                    waiting.extend(inner)
+                    continue
+                self.common[a, b] = 1 + sum(self._size(below[i], under[j]) for i, j in self._align(below, under))
+            waiting.pop()
+
+    def _align(self, left: tuple, right: tuple) -> list[tuple[int, int]]:
+        """The places of two lists of shapes that are matched, in order, for the largest sum of sizes."""
+        pairs, i, j, ends = [], 0, 0, 0
+        while i < min(len(left), len(right)) and left[i] == right[i]:
+            i += 1
+        pairs, j = [(k, k) for k in range(i)], i
+        while ends < min(len(left), len(right)) - i and left[-1 - ends] == right[-1 - ends]:
+            ends += 1
+        stop, halt = len(left) - ends, len(right) - ends
+        while i < stop and j < halt:
+            rows, columns = left[i : min(stop, i + PORTION)], right[j : min(halt, j + PORTION)]
+            best = [[0] * (len(columns) + 1)]
+            for a in rows:
+                above, row = best[-1], [0]
+                for k, b in enumerate(columns):
+                    size = self._size(a, b)
+                    row.append(max(above[k + 1], row[k], above[k] + size if size else 0))
+                best.append(row)
+            found, x, y = [], len(rows), len(columns)
+            while x and y:
+                if best[x][y] == best[x - 1][y]:
+                    x -= 1
+                elif best[x][y] == best[x][y - 1]:
+                    y -= 1
+                else:
+                    x, y = x - 1, y - 1
+                    found.append((i + x, j + y))
+            pairs.extend(reversed(found))
+            last = i + len(rows) == stop and j + len(columns) == halt
+            i, j = (found[0][0] + 1, found[0][1] + 1) if found and not last else (i + len(rows), j + len(columns))
+        return pairs + [(len(left) - k, len(right) - k) for k in range(ends, 0, -1)]
+
+    def pairs(self) -> list[tuple[int, int]]:
+        """The numbers of the matched elements of both trees."""
+        roots = self.left_shapes[0], self.right_shapes[0]
+        if self.shapes[roots[0]][0] != self.shapes[roots[1]][0]:
+            return []
+        self._measure(*roots)
+        found, at = [(0, 0)], 0
+        while at < len(found):
+            ours, theirs = self.left[found[at][0]], self.right[found[at][1]]
+            matched = self._align(tuple(self.left_shapes[c] for c in ours), tuple(self.right_shapes[c] for c in theirs))
+            found.extend((ours[i], theirs[j]) for i, j in matched)
+            at += 1
+        return found
 
 
 def induce(pages: list[str]) -> str:
-    """The wrapper of some pages of one host: the first page's tree, with the texts that all aligned pages share."""
-    trees = [parse(page) for page in sorted(set(pages), key=len)]
-    same: dict[int, list[bool]] = {}
-    for other in trees[1:]:
-        for ours, theirs in match(trees[0], other)[1]:
-            same.setdefault(id(ours), []).append(ours.text() == theirs.text())
+    """The wrapper of some pages of one host: the texts that all of them have at the same place and the elements around these; empty if there are none.
 
-    def written(node: Node) -> list:
-        votes = same.get(id(node), [])
-        constant = len(votes) >= 2 and all(votes)
-        return [node.tag, node.names, node.text() if constant else "", [] if node.tag in _MAIN else [written(c) for c in node.children()]]
-
-    return json.dumps(written(trees[0]), ensure_ascii=False) if trees else ""
+    Of pages whose articles have over half of their text in common, only the first counts.
+    """
+    trees, articles = [], []
+    for page in sorted(set(pages), key=lambda page: (len(page), page)):
+        tree = content_tree(parse(page))
+        article = {text: len(text) for _, _, in_main, text in tree.labels if in_main and text}
+        if all(2 * sum(article[t] for t in article.keys() & other.keys()) <= min(sum(article.values()), sum(other.values())) for other in articles if article and other):
+            trees.append(tree)
+            articles.append(article)
+    if len(trees) < LEAST_PAGES:
+        return ""
+    shared = set.intersection(*({label[2:] for label in tree.labels if label[3]} for tree in trees))
+    if len(trees) < LEAST_ARTICLES:
+        shared = {text for text in shared if not text[0]}
+    wrapper = trees[0].with_texts(shared)
+    for tree in trees[1:]:
+        if not shared:
+            return ""
+        wrapper = wrapper.only({ours for ours, _ in Matching(wrapper, tree.with_texts(shared)).pairs()} | {0})
+        shared = {label[2:] for label in wrapper.labels if label[3]}
+    return json.dumps([wrapper.labels, wrapper.parents], ensure_ascii=False) if shared else ""
 
 
 @lru_cache(maxsize=256)
-def _read_wrapper(wrapper: str) -> Node:
-    def read(node: list) -> Node:
-        out = Node(node[0], node[1])
-        out.parts = [node[2], *map(read, node[3])]
-        return out
-
-    return read(json.loads(wrapper))
+def _read_wrapper(wrapper: str) -> tuple[Tree, set]:
+    labels, parents = json.loads(wrapper)
+    labels = [tuple(label) for label in labels]
+    return Tree(labels, parents), {label[2:] for label in labels if label[3]}
 
 
 def extract(page: str | None, wrapper: str | None = None) -> str:
-    """The main text of a page: its slots' blocks in page order, joined by one space."""
-    tree = parse(page or "")
-    template = {id(ours) for theirs, ours in match(_read_wrapper(wrapper), tree)[1] if theirs.tag not in _MAIN and theirs.parts[0]
-                and theirs.parts[0] == ours.text()} if wrapper else set()
-
-    def marked(node: Node) -> bool:
-        return node.tag in _MAIN or any(marked(c) for c in node.children() if not is_chrome(c, False))
-
-    only_main, blocks = marked(tree), []
-
-    def walk(node: Node, in_main: bool) -> None:
-        in_main = in_main or node.tag in _MAIN
-        keep, run = (in_main or not only_main) and id(node) not in template, []
-        for part in node.parts:
-            if isinstance(part, str):
-                run.append(part)
-                continue
-            if keep and run:
-                blocks.append(clean("".join(run)))
-            run = []
-            if not is_chrome(part, in_main):
-                walk(part, in_main)
+    """The main text of a page: its blocks that are no template, in page order, joined by one space."""
+    root, template = parse(page or ""), set()
+    content = content_tree(root)
+    if wrapper:
+        known, texts = _read_wrapper(wrapper)
+        tree = content.with_texts(texts)
+        template = {id(tree.nodes[theirs]) for _, theirs in Matching(known, tree).pairs() if tree.labels[theirs][3]}
+    only_main = any(label[2] for label in content.labels)
+    blocks, run, inside = [], [], [(iter(root.parts), not only_main and id(root) not in template, False)]
+    while inside:
+        parts, keep, in_main = inside[-1]
+        part = next(parts, None)
+        if isinstance(part, str):
+            run.append(part)
+            continue
         if keep and run:
             blocks.append(clean("".join(run)))
-
-    walk(tree, False)
+        run = []
+        if part is None:
+            inside.pop()
+        elif not is_chrome(part, in_main):
+            in_main = in_main or part.tag in _MAIN
+            inside.append((iter(part.parts), (in_main or not only_main) and id(part) not in template, in_main))
     return " ".join(b for b in blocks if b)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyloom.llm import warc
-from skyloom.llm.page_text import extract, main_text
+from skyloom.llm.page_text import extract, induce, main_text
 from skyloom.llm.similar_vectors import similar_vectors
 from skyloom.llm.storage import Scratch
 
@@ -21,7 +21,11 @@ from skyloom.llm.storage import Scratch
     ("<html class=search><body class='has-sidebar sidebar'><p>all of it</p>", "all of it"),
     ("<article class=notice><div class='entry-header'><h1>Title</h1></div><p>text</p></article>", "Title text"),
     ("<div class=sidebar><main id=share>main</main></div><div class=related><article>no</article></div>", "main"),
-    ("<div class=widget><article>only</article></div>", "only")])
+    ("<div class=widget><article>only</article></div>", "only"),
+    *((f"<div class='{name}'>no</div><p>yes</p>", "yes") for name in ["comment-list", "cookie-banner", "site-header", "main-menu", "x ad-slot", "post_comments"]),
+    ("<article>yes<div id='reader-comments'>no</div></article>", "yes"),
+    *((f"<div class='{name}'>yes</div>", "yes") for name in ["entry-header", "has-sidebar", "tag-cookies", "threads", "formation-flying"]),
+    ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep")])
 def test_extract(page, text):
     assert extract(page) == text
 
@@ -33,6 +37,32 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert [r.text for r in found] == [f"Story {i} here" for i in range(8)] + ["x", "Our site Story 9 here Call us"]
 
 
+def test_constant_blocks_inside_articles_are_template_but_shared_passages_are_not():
+    def page(i, middle=""):
+        story = "".join(f"<p>Paragraph {k} of story {i}, which is longer than the words around it and has a number of its own.</p>" for k in range(1 + i % 5))
+        return f"<body class='post-{'abcdefghij'[i % 10]}'><article><h1>Story {i}</h1><p>From our desk</p>{story}{middle}<div><p>Support us today</p></div></article>"
+
+    def story(i, middle=""):
+        return " ".join([f"Story {i}", *(f"Paragraph {k} of story {i}, which is longer than the words around it and has a number of its own." for k in range(1 + i % 5)), *([middle] if middle else [])])
+
+    wrapper = induce([page(i) for i in range(9)])
+    assert [extract(page(i), wrapper) for i in range(12)] == [story(i) for i in range(12)]
+    # the same words at another place are the story's own
+    assert extract(page(3, "<blockquote><p>Support us today</p></blockquote>"), wrapper) == story(3, "Support us today")
+    passage = "<p>A passage that most stories share</p>"
+    assert extract(page(1, passage), induce([page(i, passage if i else "") for i in range(9)])) == story(1, "A passage that most stories share")
+    # too few pages, or copies of one story, say nothing about the template inside of it
+    assert induce([page(i) for i in range(7)]) == "" == induce([page(4) + "<p>" * i for i in range(16)])
+
+
+def test_long_and_deep_pages_are_aligned():
+    def page(i):
+        return "<body>" + "".join(f"<p>{i} {k}</p><p>more</p>" for k in range(1000 + i)) + "<div>" * 3000 + "<b>the end</b>"
+
+    wrapper = induce([page(i) for i in range(4)])
+    assert extract(page(9), wrapper).split() == [w for k in range(1009) for w in ("9", str(k), *(["more"] if k >= 1000 else []))]
+
+
 def test_archives_round_trip(spark):
     pages = ["short", "short", "é\r\n\r\nWARC/1.1\r\n" * 30000, None, "x" * 100, "x" * 100, "x" * 100, "x" * 99, "x" * 99]
     frame = spark.createDataFrame([(i, f"http://h/{i} ", p) for i, p in enumerate(pages)], "page_id long, url string, html string").repartition(3)
