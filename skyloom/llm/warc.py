@@ -98,17 +98,19 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_revisits(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``payload``, its ``digest``, and whether the page ``is_original`` of a repeated content or ``is_revisit`` of one.
 
-    Each content has at most one original, also if rows repeat its page_id.
+    Each content has at most one original, also if rows repeat its page_id.  A
+    null page_id counts as larger than any other; contents of which no row has
+    one are neither.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.withColumns({"payload": payload, "digest": F.sha2(payload, 256)})
     shared = scratch.keep(
-        pages.where((F.octet_length("payload") >= LEAST_REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest", "page_id").agg(F.count("*").alias("rows"))
+        pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest", "page_id").agg(F.count("*").alias("rows"))
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.min_by("rows", "page_id").alias("firsts"), F.sum("rows").alias("n"))
-        .where("n > 1").drop("n"), "shared-contents")
+        .where("n > 1 AND first IS NOT NULL").drop("n"), "shared-contents")
     marked = join_by_size(pages, shared, "digest", "left").withColumns({
         "is_original": F.coalesce(F.col("first") == F.col("page_id"), F.lit(False)),
-        "is_revisit": F.coalesce(F.col("first") < F.col("page_id"), F.lit(False))})
+        "is_revisit": F.col("first").isNotNull() & F.coalesce(F.col("first") < F.col("page_id"), F.lit(True))})
     if shared.where("firsts > 1").isEmpty():
         return marked.drop("first", "firsts")
     repeated = F.col("is_original") & (F.col("firsts") > 1)
@@ -122,7 +124,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     A null html is an empty page.  Of pages with equal content of at least
     LEAST_REVISIT_BYTES the one with the smallest page_id is stored, and so are
-    rows that repeat this page_id.
+    rows that repeat this page_id.  Rows without a page_id refer to it too; if
+    no row of a content has one, each is stored.
     """
     rows = with_revisits(pages.select("page_id", "url", "html"), Scratch(pages.sparkSession, "warc")).select(
         F.col("page_id").cast("string"), "url", "is_original", "is_revisit", "digest", F.when(~F.col("is_revisit"), F.col("payload")).alias("payload"))

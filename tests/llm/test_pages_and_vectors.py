@@ -81,15 +81,17 @@ def test_archives_round_trip(spark):
 
 def test_repeated_and_missing_page_ids_keep_their_long_pages(spark):
     long, other = "a long page " * 20000, "another one " * 20000
-    rows = [(1, "http://h/", long), (1, "http://h/", long), (1, "http://h/", other), (None, "http://h/", long), (None, None, other), (2, "http://h/2", long)]
+    alone = "without any id " * 20
+    rows = [(1, "http://h/", long), (1, "http://h/", long), (1, "http://h/", other), (None, None, alone), (None, "", alone),
+            (None, "http://h/", long), (None, None, other), (2, "http://h/2", long)]
     folder = f"{Scratch(spark, 'test').folder}/warc"
     warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder)
     found = warc.read_archive(spark, folder).collect()
     assert len({r.record_id for r in found}) == len(found) == len(rows)
     stored = {r.record_id: r for r in found if r.record_type == "response"}
-    (revisit,) = [r for r in found if r.record_type == "revisit"]
-    assert revisit.page_id == "2" and bytes(stored[revisit.refers_to].payload).decode() == long and stored[revisit.refers_to].page_id == "1"
     assert sorted((r.page_id or "", bytes(r.payload).decode()) for r in stored.values()) == sorted((str(i or ""), html) for i, _, html in rows[:5])
+    revisits = [(r.page_id or "", stored[r.refers_to].page_id, bytes(stored[r.refers_to].payload).decode()) for r in found if r.record_type == "revisit"]
+    assert sorted(revisits) == sorted([("", "1", long), ("", "1", other), ("2", "1", long)])
 
 
 def test_a_missing_segment_is_an_error(spark):
