@@ -205,15 +205,17 @@ def segment_buckets(clean: DataFrame, max_gap_ms: int = SEGMENT_GAP_MS) -> DataF
     row, when the previous non-empty bucket ended more than the gap earlier.
     Everything here is an aggregate that combines map-side, followed by a
     window over the (few) buckets of each aircraft; rows are never shuffled
-    whole, and a hot address costs one summary row per bucket.
+    whole, and a hot address costs one summary row per bucket.  Turns are
+    decimals, so that one can be taken out of a sum exactly.
     """
     rows = ordered.with_bucket(clean, TS, max_gap_ms, KEY)
+    turn = F.abs("heading_change_deg").cast("decimal(28,12)")
     summary = rows.groupBy(KEY, ordered.BUCKET).agg(
         F.min(TS).alias("_first"), F.max(TS).alias("_last"),
         F.count(F.lit(1)).alias("_n"), F.max("alt_baro").alias("_max_alt"),
         F.collect_set("region").alias("_regions"),
-        F.sum(F.abs("heading_change_deg")).alias("_turn"),
-        F.min_by(F.abs("heading_change_deg"), TS).alias("_first_turn"),
+        F.sum(turn).alias("_turn"),
+        F.min_by(turn, TS).alias("_first_turn"),
         F.min_by("region", TS).alias("_first_region"))
     w = Window.partitionBy(KEY).orderBy(ordered.BUCKET)
     prev_last = F.lag("_last").over(w)
@@ -236,10 +238,10 @@ def loiter_segments(clean: DataFrame, min_turn: float = LOITER_TURN_DEG,
                     max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
     """Segments whose total absolute turn, first row excluded, is at least ``min_turn``."""
     seg = segment_buckets(clean, max_gap_ms)
-    first_turn = F.when(F.col("_start"), F.coalesce("_first_turn", F.lit(0.0))).otherwise(F.lit(0.0))
+    first_turn = F.when(F.col("_start"), F.col("_first_turn"))
     per_segment = seg.groupBy(KEY, "segment_no").agg(
         F.min("_first").alias("start_ts"), F.max("_last").alias("end_ts"),
-        (F.coalesce(F.sum("_turn"), F.lit(0.0)) - F.sum(first_turn)).alias("total_turn"),
+        (F.coalesce(F.sum("_turn"), F.lit(0)) - F.coalesce(F.sum(first_turn), F.lit(0))).cast("double").alias("total_turn"),
         F.min_by("_first_region", "_first").alias("region"))
     return per_segment.where(F.col("total_turn") >= min_turn).select(
         KEY, "segment_no", "start_ts", "end_ts", "total_turn", "region")

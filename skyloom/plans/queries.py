@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators import (active_sketches, activity, aircraft_class, attribute_history, normalize, physical_tracks, reports, routes,
-                               tracks, warehouse)
+from skyloom.operators import (active_sketches, activity, aircraft_class, airfields, attribute_history, normalize, physical_tracks, reports,
+                               routes, simplify, tracks, warehouse)
 from skyloom.operators.warehouse import Warehouse
 from skyloom.plans import refresh, schedule, stages
 from skyloom.session import configure, new_run_folder
@@ -378,6 +378,16 @@ def frequent_region_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.frequent_region_routes(stages.validated_of(spark, run))
 
 
+def discovered_airfields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airfields found from where aircraft take off and land, with their traffic."""
+    return airfields.discovered_airfields(activity.takeoff_landing_events(_clean(spark, tables_dir)))
+
+
+def simplified_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positions that are enough to draw every aircraft's track to within half a nautical mile."""
+    return simplify.simplified_tracks(_clean(spark, tables_dir))
+
+
 def segment_profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motion features of every flight segment, from which flight profiles are told apart."""
     return activity.segment_features(_clean(spark, tables_dir))
