@@ -5,11 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyloom.llm import language, near_duplicates as near, quality, toxicity
 from skyloom.llm.components import components
 from skyloom.llm.decontamination import contained_items
+from skyloom.llm.grams import grams
 from skyloom.llm.licenses import NAMES, find_licences, licences
 from skyloom.llm.packing import END_ID, pack
 from skyloom.llm.storage import Scratch
@@ -213,9 +215,8 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r.predicted for r in toxicity.score(docs, toxicity.learn(docs, labels.limit(0))).collect()} == {0}
 
 
-def test_rare_toxic_expressions_stay_in_the_model(spark, monkeypatch):
-    """Far more ordinary runs than are kept, each more frequent than the invented insult."""
-    monkeypatch.setattr(toxicity, "ORDINARY_RUNS", 200)
+def test_rare_toxic_expressions_stay_in_the_model(spark):
+    """Far more ordinary runs, each more frequent than the invented insult."""
     text = lambda s, bad: " ".join(prose(s, 60, 300) + (["grobnak" if s % 40 else "zulfidiot"] if bad else []))
     docs = documents(spark, [text(s, s % 4 == 0) for s in range(400)] + [" ".join(prose(9999, 60, 300)) + " zulfidiot"])
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
@@ -223,6 +224,16 @@ def test_rare_toxic_expressions_stay_in_the_model(spark, monkeypatch):
     assert found[400].predicted == 1 and sum(r.predicted for r in found[:400]) == 100
 
 
+def test_every_toxic_passage_counts():
+    """The runs are invented; the same passages tell more the more of them a text has."""
+    runs = np.sort(grams(np.frombuffer(b"grobnak zulfidiot blorfen", np.uint8), toxicity.ORDER))
+    model = toxicity.ToxicityModel(runs, np.full(len(runs), 0.5), np.zeros(3))
+    plain = " " * 120
+    texts = ["grobnak" + plain * 3, "grobnak" + plain + "zulfidiot" + plain, "grobnak" + plain + "zulfidiot" + plain + "blorfen", plain]
+    odds = model.differences(pa.array(texts))[:, 1]
+    assert 0 == odds[3] < odds[0] < odds[1] < odds[2]
+
+
 def test_quality_of_unseen_texts(spark):
     good = lambda s: " ".join(prose(s, 30 + s)) + "."
     texts = [good(s) if s % 2 else "BUY!! NOW!! " * (5 + s) for s in range(120)] + [None, "", "ONE!! TWO!! " * 50000]
