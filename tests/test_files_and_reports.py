@@ -155,3 +155,15 @@ def test_lookups(spark):
               (0.0, -180.0, "other"), (71.0001, 0.0, "other")]
     pdf = spark.createDataFrame(points, "lat double, lon double, want string")
     assert pdf.where(region_of(F.col("lat"), F.col("lon")) != F.col("want")).count() == 0
+
+
+def test_validation_reads_each_report_once(spark):
+    reports = spark.sql("SELECT 'f' AS source_file, 1e12D AS snapshot_ms, 0 AS report_pos, parse_json('{\"gs\": 7}') AS report")
+    fields = normalize.flatten_reports(reports)
+    assert fields.first().gs == 7.0
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = fields._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("try_variant_get(") <= 4
