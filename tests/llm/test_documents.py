@@ -3,12 +3,13 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyloom.llm import language, near_duplicates as near, quality, toxicity
+from skyloom.llm import language, near_duplicates as near, packing, quality, toxicity
 from skyloom.llm.components import components
 from skyloom.llm.decontamination import contained_items
 from skyloom.llm.grams import grams
@@ -184,9 +185,8 @@ def test_language_of_unseen_texts(spark):
     assert language.identify(documents(spark, ["text"]), empty).first().lang_pred == "und"
 
 
-def test_rare_languages_keep_their_runs(spark, monkeypatch):
-    """The common language alone has more runs than are kept of one language."""
-    monkeypatch.setattr(language, "GRAMS", 500)
+def test_rare_languages_keep_their_runs(spark):
+    """The common language has far more runs than the others."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdeilmnorstu", k=6)) for _ in range(80)]
     common = [" ".join(rng.choices(words, k=2000)) for _ in range(20)]
@@ -203,6 +203,26 @@ def test_code_lengths_are_those_of_normalised_distributions():
     assert np.allclose(chance, 1, atol=1e-5)
 
 
+def test_language_trees_keep_every_context():
+    """A script with many letters has more contexts than fit 16 bits."""
+    runs = np.array([int.from_bytes(bytes(c)) for c in np.random.default_rng(3).integers(128, 176, (250_000, 4), dtype=np.uint8)])
+    runs, n = np.unique(runs, return_counts=True)
+    trees = language.fit(["l"], np.array(["l"] * len(runs)), runs, n)
+    assert len(trees.contexts[2]) == len(np.unique(runs >> 8)) > 65_536
+    assert trees.states().max() == len(trees.cost) - 1
+
+
+def test_packing_hands_windows_on_in_small_batches(spark, monkeypatch):
+    """A full window has 8 KB of ids, so thousands of them are not held until they fill one batch."""
+    docs = documents(spark, [None])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(random.Random(8).choices(["lorem", "ipsum", "dolor"], k=2_000_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    sizes = [found.nbytes for found in pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")(iter([batch]))]
+    assert sum(sizes) > 8_000_000 and max(sizes) < 5_000_000
+
+
 def test_toxicity_of_unseen_texts(spark):
     """The insults are invented words."""
     text = lambda s, bad: " ".join(prose(s, 60, 300) + (["grobnak", "zulfidiot"] if bad else []))
