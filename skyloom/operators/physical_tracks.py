@@ -7,11 +7,16 @@ come from: at most half an hour older and reachable at a plausible speed.  If
 several are equally near, the latest holds.  A report without one starts a
 track, and a track is a starting report with all that lead back to it.
 
-* Predecessors are searched for in growing distances.  Each search joins on
-  address, type, half-hour and grid cell, and only reports without a find go
-  on to the next, wider one, so a busy address is never compared as a whole.
-* Starting reports are found by pointer doubling: every round halves the way
-  back, and reports that have arrived take no further part.
+* The reports of an address and type on one day are sorted by time, with the
+  last half-hour of the day before, and each is compared with those just before
+  it.  This takes one shuffle and also leads back to the day's starting reports.
+* On days with very many reports, predecessors are searched for in growing
+  distances.  Each search joins on address, type, half-hour and grid cell, and
+  only reports without a find go on to the next, wider one, so a busy address is
+  never compared as a whole.
+* Tracks that go on from another day or a busy one are led back by pointer
+  doubling: every round halves the way back, and reports that have arrived take
+  no further part.
 
 Results of both are written below the lake, so a lost executor costs its
 running tasks only.
@@ -19,20 +24,31 @@ running tasks only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyloom.functions.geo import great_circle_nm, grid_cells
+from skyloom.functions.geo import EARTH_RADIUS_NM, great_circle_nm, grid_cells
 from skyloom.functions.text import strip_unicode
 from skyloom.operators import ordered, tracks
+from skyloom.plans.sizing import broadcast_if_small
 from skyloom.session import new_run_folder
 
 MAX_KNOTS = 1200.0
 MAX_GAP_MS = 1_800_000
 #: Distances searched one after the other, as shares of the farthest reachable one.
 SEARCHES = (1 / 30, 1 / 5, 1.0)
+DAY_MS = 86_400_000
+#: With more reports than this of an address and type on one day, their predecessors are searched for by place.
+BUSY_REPORTS = 2_000
+#: Reports that a task compares at a time, besides the rest of the last day.
+COMPARED_REPORTS = 50_000
+MAX_BROADCAST_ROWS = 500_000
 
 ALIKE = ["acft_ID", "type_key"]
 PLACE = ["timestamp", "lat", "lon"]
@@ -77,6 +93,66 @@ def _nearest_earlier(waiting: DataFrame, reports: DataFrame, reach_nm: float, ma
     return waiting.join(best, REPORT, "left")
 
 
+def _latest_nearest(day: np.ndarray, ms: np.ndarray, lat: np.ndarray, lon: np.ndarray, own: np.ndarray,
+                    max_knots: float, max_gap_ms: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``own`` report the place of the one it continues, else its own, and the distance; sorted by day, time, lat and lon."""
+    before, nearest = np.arange(len(ms)), np.full(len(ms), np.inf)
+    phi, lmb = np.radians(lat), np.radians(lon)
+    waiting, back = np.flatnonzero(own), 0
+    while len(waiting):
+        back += 1
+        waiting = waiting[waiting >= back]
+        waiting = waiting[(day[waiting - back] == day[waiting]) & (ms[waiting] - ms[waiting - back] <= max_gap_ms)]
+        later = waiting[ms[waiting] > ms[waiting - back]]
+        earlier = later - back
+        a = np.sin((phi[later] - phi[earlier]) / 2) ** 2 + np.cos(phi[earlier]) * np.cos(phi[later]) * np.sin((lmb[later] - lmb[earlier]) / 2) ** 2
+        far = 2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(np.clip(a, 0, 1)))
+        # Of reports equally near the latest holds, and of several at that time the lowest lat and lon, which comes last.
+        closer = (far < nearest[later]) | ((far == nearest[later]) & (ms[earlier] == ms[before[later]]))
+        closer &= far / ((ms[later] - ms[earlier]) / 3_600_000.0) <= max_knots
+        before[later[closer]], nearest[later[closer]] = earlier[closer], far[closer]
+    return before, nearest
+
+
+def _followed_back(max_knots: float, max_gap_ms: int):
+    """Lead reports, sorted by address, type and day, back to the first one of their track that is at hand."""
+    def followed(rows: pa.Table, day: np.ndarray) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        ms = rows.column("_ms").to_numpy()
+        own = rows.column("_own").to_numpy()
+        before, nearest = _latest_nearest(day, ms, rows.column("lat").to_numpy(), rows.column("lon").to_numpy(), own, max_knots, max_gap_ms)
+        first = before
+        while (first[first] != first).any():
+            first = first[first]
+        continued = before != np.arange(len(before))
+        knots = nearest / (np.where(continued, ms - ms[before], 1) / 3_600_000.0)
+        start = rows.select(PLACE).take(pa.array(first)).to_struct_array().combine_chunks()
+        found = rows.drop_columns(["_day", "_own", "_ms"]).append_column("start", start).append_column(
+            "implied_knots", pa.array(knots, mask=~continued)).append_column("arrived", pa.array(own[first]))
+        return found.filter(pa.array(own))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += len(batch)
+            if not size or (batch is not None and size < COMPARED_REPORTS):
+                continue
+            rows = pa.Table.from_batches(held)
+            changed = np.zeros(len(rows), dtype=bool)
+            for column in [*ALIKE, "_day"]:
+                codes = rows.column(column).combine_chunks().dictionary_encode().indices.to_numpy()
+                changed[1:] |= codes[1:] != codes[:-1]
+            day = np.cumsum(changed)
+            whole = len(rows) if batch is None else int(np.searchsorted(day, day[-1]))
+            if whole:
+                yield from followed(rows.slice(0, whole), day[:whole]).to_batches()
+            held = rows.slice(whole).to_batches()
+            size = len(rows) - whole
+    return run
+
+
 def physical_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
                     max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
     """Every distinct report with the starting report of its physical track.
@@ -93,17 +169,36 @@ def physical_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     reports = keep(distinct_reports(validated), "reports")
-    farthest = max_knots * max_gap_ms / 3_600_000
-    waiting, found = reports.select(*REPORT), []
-    for number, share in enumerate(SEARCHES):
-        searched = keep(_nearest_earlier(waiting, reports, farthest * share, max_knots, max_gap_ms), f"search-{number}")
-        found.append(searched.where("before IS NOT NULL"))
-        waiting = searched.where("before IS NULL").select(*REPORT)
-    links = reduce(DataFrame.unionByName, found)
-
-    came_from = F.struct(*[F.col(f"before.{c}").alias(c) for c in PLACE])
-    settled = [waiting.select(*REPORT, F.struct(*PLACE).alias("start"))]
-    moving, number = keep(links.select(*REPORT, came_from.alias("start")), "way-0"), 0
+    ms = F.unix_millis("timestamp")
+    day, next_day = (F.floor((ms + later) / F.lit(DAY_MS)) for later in (0, max_gap_ms))
+    dealt = reports.withColumn("_ms", ms).withColumn("_own", F.explode(F.when(day == next_day, F.array(F.lit(True))).otherwise(
+        F.array(F.lit(True), F.lit(False))))).withColumn("_day", F.when(F.col("_own"), day).otherwise(next_day))
+    group = [*ALIKE, "_day"]
+    busy = keep(dealt.groupBy(*group).count().where(F.col("count") > BUSY_REPORTS).select(*group), "busy")
+    some_busy, few_busy = not busy.isEmpty(), broadcast_if_small(busy, MAX_BROADCAST_ROWS)
+    quiet = dealt.join(few_busy, group, "left_anti") if some_busy else dealt
+    schema = reports.select("*", F.struct(*PLACE).alias("start"), F.lit(None).cast("double").alias("implied_knots"), F.lit(True).alias("arrived")).schema
+    links = quiet.select(*reports.columns, "_ms", "_own", "_day").repartition(*group).sortWithinPartitions(*group, *PLACE).mapInArrow(
+        _followed_back(max_knots, max_gap_ms), schema)
+    if some_busy:
+        crowded = keep(dealt.join(few_busy, group, "left_semi"), "crowded")
+        farthest = max_knots * max_gap_ms / 3_600_000
+        waiting, found = crowded.where("_own").select(*REPORT), []
+        for number, share in enumerate(SEARCHES):
+            searched = keep(_nearest_earlier(waiting, crowded, farthest * share, max_knots, max_gap_ms), f"search-{number}")
+            found.append(searched.where("before IS NOT NULL"))
+            waiting = searched.where("before IS NULL").select(*REPORT)
+        came_from = F.struct(*[F.col(f"before.{c}").alias(c) for c in PLACE])
+        knots = F.col("before.nm") / (F.col("before.ms") / F.lit(3_600_000.0))
+        placed = reduce(DataFrame.unionByName, found).select(*REPORT, came_from.alias("start"), knots.alias("implied_knots"), F.lit(False).alias("arrived"))
+        starting = waiting.select(*REPORT, F.struct(*PLACE).alias("start"), F.lit(None).cast("double").alias("implied_knots"), F.lit(True).alias("arrived"))
+        links = links.unionByName(crowded.where("_own").select(*reports.columns).join(placed.unionByName(starting), REPORT))
+    links = keep(links, "links")
+
+    # Only reports that others lead back to are followed on.
+    passed = links.where("NOT arrived").select(*ALIKE, "start").distinct().select(*ALIKE, "start.*")
+    way = keep(links.join(broadcast_if_small(keep(passed, "passed"), MAX_BROADCAST_ROWS), REPORT, "left_semi").select(*REPORT, "start", "arrived"), "way-0")
+    settled, moving, number = [way.where("arrived").drop("arrived")], way.where("NOT arrived").drop("arrived"), 0
     while not moving.isEmpty():
         number += 1
         there = reduce(DataFrame.unionByName, [s.withColumn("arrived", F.lit(True)) for s in settled]
@@ -113,9 +208,10 @@ def physical_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
         settled.append(moved.where("arrived").drop("arrived"))
         moving = moved.where("NOT arrived").drop("arrived")
 
-    knots = F.col("before.nm") / (F.col("before.ms") / F.lit(3_600_000.0))
-    return (reports.join(reduce(DataFrame.unionByName, settled), REPORT)
-            .join(links.select(*REPORT, knots.alias("implied_knots")), REPORT, "left"))
+    ends = reduce(DataFrame.unionByName, settled).select(*ALIKE, F.struct(*PLACE).alias("start"), F.col("start").alias("_end"))
+    onward = links.where("NOT arrived").join(ends, [*ALIKE, "start"]).withColumn("start", F.col("_end"))
+    columns = [*reports.columns, "start", "implied_knots"]
+    return links.where("arrived").select(*columns).unionByName(onward.select(*columns))
 
 
 def separate_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,

@@ -1,5 +1,7 @@
 """Physical tracks, flight profiles and anomaly scores on made-up reports."""
 
+import math
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -44,6 +46,41 @@ def test_shared_address_splits_into_tracks(spark):
     assert len(got) == len(rows)
 
 
+def test_tracks_equal_brute_force_on_quiet_and_busy_days(spark, monkeypatch):
+    """Made-up aircraft that share addresses and fly past midnight; only busy days are searched by place."""
+    rng, rows = random.Random(5), []
+    for k in range(6):
+        lat, lon = rng.uniform(-60, 60), rng.choice([-179.9, 10.0, 179.8])
+        for i in range(60):
+            lat, lon = lat + rng.choice([0, 0.1, 0.3]), (lon + rng.choice([0, 0.2, 0.6]) + 180) % 360 - 180
+            rows.append((f"ae000{k % 2}", 36_000 + i * 300 + rng.choice([0, 0, 7]), "A", "C17" if k < 4 else None, lat, lon))
+    validated = _validated(spark, rows)
+    reports = sorted({(acft, "" if kind is None else "=" + kind, sec, lat, lon) for acft, sec, _, kind, lat, lon in rows})
+    start = {}
+    for report in reports:
+        acft, kind, sec, lat, lon = report
+        near = []
+        for other in start:
+            if other[:2] == (acft, kind) and 0 < sec - other[2] <= 1800:
+                a = math.sin(math.radians(lat - other[3]) / 2) ** 2 + math.cos(math.radians(lat)) * math.cos(math.radians(other[3])) * math.sin(math.radians(lon - other[4]) / 2) ** 2
+                far = 2 * 3440.065 * math.asin(math.sqrt(a))
+                if far / ((sec - other[2]) / 3600) <= 1200:
+                    near.append((far, sec - other[2], other[3:], other))
+        start[report] = start[min(near)[3]] if near else report
+
+    def found():
+        tracks = physical_tracks.physical_tracks(validated).select("acft_ID", "type_key", (F.unix_millis("timestamp") / 1000).alias("at"), "lat", "lon",
+                                                                 (F.unix_millis("start.timestamp") / 1000).alias("began"), "start.lat", "start.lon").collect()
+        base = (BASE - datetime(1970, 1, 1)).total_seconds()
+        return {(r[0], r[1], r[2] - base, r[3], r[4]): (r[0], r[1], r[5] - base, r[6], r[7]) for r in tracks}
+
+    with monkeypatch.context() as quiet:
+        quiet.setattr(physical_tracks, "_nearest_earlier", None)
+        assert found() == start
+    monkeypatch.setattr(physical_tracks, "BUSY_REPORTS", 100)
+    assert found() == start and len(set(start.values())) == 6
+
+
 def test_profiles_and_anomalies(spark):
     rows = []
     for i in range(30):
