@@ -26,6 +26,12 @@ def test_validation_parses_once_and_runs_no_python(spark):
     assert "RoundRobinPartitioning" in plan or "Exchange" not in plan.split("Union")[0]
 
 
+def test_field_drift_parses_each_body_once(spark):
+    plan = _plan(snapshots.field_drift(q.landing(spark, data_dir("sf0.01"))))
+    # Once for files listed once, and once for those listed again.
+    assert plan.count("parseJson") == 2
+
+
 def test_clean_build_shuffles_rows_once_by_address_and_bucket(spark, tmp_path):
     landing = q.landing(spark, data_dir("sf0.01"))
     lake = str(tmp_path / "lake")
