@@ -32,6 +32,13 @@ def test_field_drift_parses_each_body_once(spark):
     assert plan.count("parseJson") == 2
 
 
+def test_single_pass_counts_store_no_clean_table(spark):
+    for query in (q.hourly_active_aircraft,):
+        counts = query(spark, data_dir("sf0.001"))
+        assert all("/status=valid/" in file for file in counts.inputFiles())
+        assert "squawk" not in _plan(counts), "columns that are not counted are not read"
+
+
 def test_clean_build_shuffles_rows_once_by_address_and_bucket(spark, tmp_path):
     landing = q.landing(spark, data_dir("sf0.01"))
     lake = str(tmp_path / "lake")
