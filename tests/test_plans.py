@@ -33,7 +33,7 @@ def test_field_drift_parses_each_body_once(spark):
 
 
 def test_single_pass_counts_store_no_clean_table(spark):
-    for query in (q.hourly_active_aircraft,):
+    for query in (q.hourly_active_aircraft, q.daily_class_region_counts):
         counts = query(spark, data_dir("sf0.001"))
         assert all("/status=valid/" in file for file in counts.inputFiles())
         assert "squawk" not in _plan(counts), "columns that are not counted are not read"
