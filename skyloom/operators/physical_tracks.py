@@ -10,13 +10,11 @@ track, and a track is a starting report with all that lead back to it.
 * The reports of an address and type on one day are sorted by time, with the
   last half-hour of the day before, and each is compared with those just before
   it.  This takes one shuffle and also leads back to the day's starting reports.
-* On days with very many reports, predecessors are searched for in growing
-  distances.  Each search joins on address, type, half-hour and grid cell, and
-  only reports without a find go on to the next, wider one, so a busy address is
-  never compared as a whole.
-* Tracks that go on from another day or a busy one are led back by pointer
-  doubling: every round halves the way back, and reports that have arrived take
-  no further part.
+  Days with very many reports are dealt out in pieces of three hours in the same
+  shuffle, so what is shuffled grows with the reports and not with their pairs.
+* Tracks that go on from another day or piece are led back by pointer doubling:
+  every round halves the way back, and reports that have arrived take no further
+  part.
 
 Results of both are written below the lake, so a lost executor costs its
 running tasks only.
@@ -33,19 +31,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyloom.functions.geo import EARTH_RADIUS_NM, great_circle_nm, grid_cells
+from skyloom.functions.geo import EARTH_RADIUS_NM
 from skyloom.functions.text import strip_unicode
-from skyloom.operators import ordered, tracks
+from skyloom.operators import tracks
 from skyloom.plans.sizing import broadcast_if_small
 from skyloom.session import new_run_folder
 
 MAX_KNOTS = 1200.0
 MAX_GAP_MS = 1_800_000
-#: Distances searched one after the other, as shares of the farthest reachable one.
-SEARCHES = (1 / 30, 1 / 5, 1.0)
 DAY_MS = 86_400_000
-#: With more reports than this of an address and type on one day, their predecessors are searched for by place.
+#: With more reports than this of an address and type on one day, the day is compared in pieces.
 BUSY_REPORTS = 2_000
+PIECE_MS = 3 * 3_600_000
 #: Reports that a task compares at a time, besides the rest of the last day.
 COMPARED_REPORTS = 50_000
 MAX_BROADCAST_ROWS = 500_000
@@ -55,42 +52,18 @@ PLACE = ["timestamp", "lat", "lon"]
 REPORT = ALIKE + PLACE
 
 
-def distinct_reports(validated: DataFrame) -> DataFrame:
-    """One row per address, time, position and type, with the first such report's details.
+def distinct_reports(validated: DataFrame, details: bool = True) -> DataFrame:
+    """One row per address, time, position and type, with the first such report's details if wanted.
 
     ``type_key`` is the type code without case and outer white space; it is
     empty for a missing type and begins with ``=`` otherwise.
     """
     kind = F.coalesce(F.concat(F.lit("="), F.upper(strip_unicode(F.col("type_code")))), F.lit(""))
+    reports = tracks.normalize_timestamp(validated).withColumn("type_key", kind)
+    if not details:
+        return reports.select(*REPORT).distinct()
     first = F.min_by(F.struct("callsign", "type_code", "alt_baro"), F.struct(*tracks.SURVIVOR_ORDER))
-    return (tracks.normalize_timestamp(validated).withColumn("type_key", kind)
-            .groupBy(*REPORT).agg(first.alias("_first")).select(*REPORT, "_first.*"))
-
-
-def _nearest_earlier(waiting: DataFrame, reports: DataFrame, reach_nm: float, max_knots: float,
-                     max_gap_ms: int) -> DataFrame:
-    """``waiting`` with ``before``: the nearest earlier report up to ``reach_nm`` away, else null."""
-    def cells(df: DataFrame, spread: bool) -> DataFrame:
-        for axis, numbers in zip("xyz", grid_cells(F.col("lat"), F.col("lon"), reach_nm, spread)):
-            df = df.withColumn(f"_{axis}", numbers)
-        for axis in "xyz":
-            df = df.withColumn(f"_{axis}", F.explode(f"_{axis}"))
-        return df
-
-    span = ordered.bucket_of(F.col("timestamp"), max_gap_ms)
-    later = cells(waiting, spread=False).withColumn("_span", span)
-    earlier = cells(reports.select(*REPORT), spread=True).select(
-        *ALIKE, "_x", "_y", "_z", F.explode(F.array(span, span + 1)).alias("_span"),
-        *[F.col(c).alias(f"_{c}") for c in PLACE])
-    gap = F.unix_millis("timestamp") - F.unix_millis("_timestamp")
-    pairs = later.join(earlier, [*ALIKE, "_span", "_x", "_y", "_z"]).where((gap > 0) & (gap <= max_gap_ms))
-    far = great_circle_nm(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon"))
-    reachable = pairs.withColumn("_far", far).where(
-        (F.col("_far") <= reach_nm) & (F.col("_far") / (gap / F.lit(3_600_000.0)) <= max_knots))
-    best = reachable.groupBy(*REPORT).agg(F.min(F.struct(
-        F.col("_far").alias("nm"), gap.alias("ms"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
-        F.col("_timestamp").alias("timestamp"))).alias("before"))
-    return waiting.join(best, REPORT, "left")
+    return reports.groupBy(*REPORT).agg(first.alias("_first")).select(*REPORT, "_first.*")
 
 
 def _latest_nearest(day: np.ndarray, ms: np.ndarray, lat: np.ndarray, lon: np.ndarray, own: np.ndarray,
@@ -103,7 +76,9 @@ def _latest_nearest(day: np.ndarray, ms: np.ndarray, lat: np.ndarray, lon: np.nd
         back += 1
         waiting = waiting[waiting >= back]
         waiting = waiting[(day[waiting - back] == day[waiting]) & (ms[waiting] - ms[waiting - back] <= max_gap_ms)]
-        later = waiting[ms[waiting] > ms[waiting - back]]
+        # Two places are at least as far apart as their latitudes, which spares most distances.
+        apart = EARTH_RADIUS_NM * np.abs(phi[waiting] - phi[waiting - back])
+        later = waiting[(apart <= nearest[waiting] + 1e-6) & (ms[waiting] > ms[waiting - back])]
         earlier = later - back
         a = np.sin((phi[later] - phi[earlier]) / 2) ** 2 + np.cos(phi[earlier]) * np.cos(phi[later]) * np.sin((lmb[later] - lmb[earlier]) / 2) ** 2
         far = 2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(np.clip(a, 0, 1)))
@@ -115,7 +90,7 @@ def _latest_nearest(day: np.ndarray, ms: np.ndarray, lat: np.ndarray, lon: np.nd
 
 
 def _followed_back(max_knots: float, max_gap_ms: int):
-    """Lead reports, sorted by address, type and day, back to the first one of their track that is at hand."""
+    """Lead reports, sorted by address, type and part, back to the first one of their track that is at hand."""
     def followed(rows: pa.Table, day: np.ndarray) -> pa.RecordBatch:
         rows = rows.combine_chunks()
         ms = rows.column("_ms").to_numpy()
@@ -127,7 +102,7 @@ def _followed_back(max_knots: float, max_gap_ms: int):
         continued = before != np.arange(len(before))
         knots = nearest / (np.where(continued, ms - ms[before], 1) / 3_600_000.0)
         start = rows.select(PLACE).take(pa.array(first)).to_struct_array().combine_chunks()
-        found = rows.drop_columns(["_day", "_own", "_ms"]).append_column("start", start).append_column(
+        found = rows.drop_columns(["_part", "_own", "_ms"]).append_column("start", start).append_column(
             "implied_knots", pa.array(knots, mask=~continued)).append_column("arrived", pa.array(own[first]))
         return found.filter(pa.array(own))
 
@@ -141,7 +116,7 @@ def _followed_back(max_knots: float, max_gap_ms: int):
                 continue
             rows = pa.Table.from_batches(held)
             changed = np.zeros(len(rows), dtype=bool)
-            for column in [*ALIKE, "_day"]:
+            for column in [*ALIKE, "_part"]:
                 codes = rows.column(column).combine_chunks().dictionary_encode().indices.to_numpy()
                 changed[1:] |= codes[1:] != codes[:-1]
             day = np.cumsum(changed)
@@ -153,8 +128,23 @@ def _followed_back(max_knots: float, max_gap_ms: int):
     return run
 
 
+def _dealt(reports: DataFrame, busy: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Reports by ``_part``, a day or a piece of a busy one, each also in the next part if reports there can continue it."""
+    piece_ms = PIECE_MS if max_gap_ms <= PIECE_MS else DAY_MS
+    at = F.col("_ms") + F.when(F.col("_own"), 0).otherwise(max_gap_ms)
+    day, piece = F.floor(at / F.lit(DAY_MS)), F.floor(at / F.lit(piece_ms))
+    crosses = F.floor(F.col("_ms") / F.lit(piece_ms)) != F.floor((F.col("_ms") + max_gap_ms) / F.lit(piece_ms))
+    copies = reports.withColumn("_ms", F.unix_millis("timestamp")).withColumn("_own", F.explode(
+        F.when(crosses, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    marked = copies.withColumn("_day", day).join(busy.withColumn("_busy", F.lit(True)), [*ALIKE, "_day"], "left")
+    first_piece = F.floor(F.col("_day") * F.lit(DAY_MS) / F.lit(piece_ms))
+    elsewhere = F.col("_busy").isNotNull() | (F.col("_day") != F.floor(F.col("_ms") / F.lit(DAY_MS)))
+    return marked.where(F.col("_own") | elsewhere).select(
+        *reports.columns, "_ms", "_own", F.when(F.col("_busy"), piece).otherwise(first_piece).alias("_part"))
+
+
 def physical_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
-                    max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
+                    max_gap_ms: int = MAX_GAP_MS, details: bool = True) -> DataFrame:
     """Every distinct report with the starting report of its physical track.
 
     Returns the columns of :func:`distinct_reports`, ``start`` (time, lat and
@@ -168,32 +158,13 @@ def physical_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    reports = keep(distinct_reports(validated), "reports")
-    ms = F.unix_millis("timestamp")
-    day, next_day = (F.floor((ms + later) / F.lit(DAY_MS)) for later in (0, max_gap_ms))
-    dealt = reports.withColumn("_ms", ms).withColumn("_own", F.explode(F.when(day == next_day, F.array(F.lit(True))).otherwise(
-        F.array(F.lit(True), F.lit(False))))).withColumn("_day", F.when(F.col("_own"), day).otherwise(next_day))
-    group = [*ALIKE, "_day"]
-    busy = keep(dealt.groupBy(*group).count().where(F.col("count") > BUSY_REPORTS).select(*group), "busy")
-    some_busy, few_busy = not busy.isEmpty(), broadcast_if_small(busy, MAX_BROADCAST_ROWS)
-    quiet = dealt.join(few_busy, group, "left_anti") if some_busy else dealt
+    reports = keep(distinct_reports(validated, details), "reports")
+    day = F.floor(F.unix_millis("timestamp") / F.lit(DAY_MS)).alias("_day")
+    busy = keep(reports.groupBy(*ALIKE, day).count().where(F.col("count") > BUSY_REPORTS).select(*ALIKE, "_day"), "busy")
     schema = reports.select("*", F.struct(*PLACE).alias("start"), F.lit(None).cast("double").alias("implied_knots"), F.lit(True).alias("arrived")).schema
-    links = quiet.select(*reports.columns, "_ms", "_own", "_day").repartition(*group).sortWithinPartitions(*group, *PLACE).mapInArrow(
-        _followed_back(max_knots, max_gap_ms), schema)
-    if some_busy:
-        crowded = keep(dealt.join(few_busy, group, "left_semi"), "crowded")
-        farthest = max_knots * max_gap_ms / 3_600_000
-        waiting, found = crowded.where("_own").select(*REPORT), []
-        for number, share in enumerate(SEARCHES):
-            searched = keep(_nearest_earlier(waiting, crowded, farthest * share, max_knots, max_gap_ms), f"search-{number}")
-            found.append(searched.where("before IS NOT NULL"))
-            waiting = searched.where("before IS NULL").select(*REPORT)
-        came_from = F.struct(*[F.col(f"before.{c}").alias(c) for c in PLACE])
-        knots = F.col("before.nm") / (F.col("before.ms") / F.lit(3_600_000.0))
-        placed = reduce(DataFrame.unionByName, found).select(*REPORT, came_from.alias("start"), knots.alias("implied_knots"), F.lit(False).alias("arrived"))
-        starting = waiting.select(*REPORT, F.struct(*PLACE).alias("start"), F.lit(None).cast("double").alias("implied_knots"), F.lit(True).alias("arrived"))
-        links = links.unionByName(crowded.where("_own").select(*reports.columns).join(placed.unionByName(starting), REPORT))
-    links = keep(links, "links")
+    part = [*ALIKE, "_part"]
+    links = keep(_dealt(reports, broadcast_if_small(busy, MAX_BROADCAST_ROWS), max_gap_ms).repartition(*part).sortWithinPartitions(
+        *part, *PLACE).mapInArrow(_followed_back(max_knots, max_gap_ms), schema), "links")
 
     # Only reports that others lead back to are followed on.
     passed = links.where("NOT arrived").select(*ALIKE, "start").distinct().select(*ALIKE, "start.*")
@@ -234,7 +205,7 @@ def separate_tracks(validated: DataFrame, max_knots: float = MAX_KNOTS,
 
 def track_shares(validated: DataFrame) -> DataFrame:
     """Per address, UTC day and physical track: the day's number of tracks, and the track's reports and share."""
-    found = physical_tracks(validated)
+    found = physical_tracks(validated, details=False)
     daily = found.groupBy("acft_ID", F.to_date("timestamp").alias("day"), "type_key", "start").agg(
         F.min(F.struct(*PLACE)).alias("_first"), F.count(F.lit(1)).alias("n_reports"))
     whole = Window.partitionBy("acft_ID", "day")

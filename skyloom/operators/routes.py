@@ -82,4 +82,4 @@ def frequent_routes(flights: DataFrame, min_tracks: int = 2, min_share: float =
 def frequent_region_routes(validated: DataFrame) -> DataFrame:
     """Frequent routes of the physical tracks behind accepted reports."""
     track = [*physical_tracks.ALIKE, "start"]
-    return frequent_routes(visited_regions(physical_tracks.physical_tracks(validated), track))
+    return frequent_routes(visited_regions(physical_tracks.physical_tracks(validated, details=False), track))

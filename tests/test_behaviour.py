@@ -47,7 +47,7 @@ def test_shared_address_splits_into_tracks(spark):
 
 
 def test_tracks_equal_brute_force_on_quiet_and_busy_days(spark, monkeypatch):
-    """Made-up aircraft that share addresses and fly past midnight; only busy days are searched by place."""
+    """Made-up aircraft that share addresses and fly past midnight; only busy days are compared in pieces."""
     rng, rows = random.Random(5), []
     for k in range(6):
         lat, lon = rng.uniform(-60, 60), rng.choice([-179.9, 10.0, 179.8])
@@ -75,12 +75,26 @@ def test_tracks_equal_brute_force_on_quiet_and_busy_days(spark, monkeypatch):
         return {(r[0], r[1], r[2] - base, r[3], r[4]): (r[0], r[1], r[5] - base, r[6], r[7]) for r in tracks}
 
     with monkeypatch.context() as quiet:
-        quiet.setattr(physical_tracks, "_nearest_earlier", None)
+        quiet.setattr(physical_tracks, "BUSY_REPORTS", len(rows))
         assert found() == start
     monkeypatch.setattr(physical_tracks, "BUSY_REPORTS", 100)
     assert found() == start and len(set(start.values())) == 6
 
 
+def test_busy_days_are_shuffled_once_however_close_their_reports(spark, monkeypatch):
+    """Made-up reports that are all within reach of each other: none is shuffled more often than its part and the next need it."""
+    monkeypatch.setattr(physical_tracks, "BUSY_REPORTS", 100)
+    rows = [("adfff8", i * 20, "A", "C17", 40.0 + i % 7 * 0.01, 10.0 + i % 11 * 0.01) for i in range(1500)]
+    written = []
+    kept = physical_tracks._dealt
+    monkeypatch.setattr(physical_tracks, "_dealt", lambda *given: written.append(kept(*given)) or written[-1])
+    found = physical_tracks.physical_tracks(_validated(spark, rows), details=False)
+    assert found.count() == len(rows)
+    assert found.select("start").distinct().count() == 1
+    parts = {r._part: r["count"] for r in written[0].groupBy("_part").count().collect()}
+    assert len(parts) >= 3 and sum(parts.values()) <= len(rows) + 90 * len(parts)
+
+
 def test_profiles_and_anomalies(spark):
     rows = []
     for i in range(30):
